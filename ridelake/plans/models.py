@@ -220,3 +220,112 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "monthly_zone_revenue")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- the same models in DuckDB SQL, to check the Spark plans against -------------------------
+
+_STG_YELLOW_CTE = """
+stg_yellow AS (
+  SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
+         CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+         timezone('UTC', tpep_pickup_datetime) AS pickup_datetime,
+         timezone('UTC', tpep_dropoff_datetime) AS dropoff_datetime,
+         store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count,
+         CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance,
+         CAST(fare_amount AS DECIMAL(18,3)) AS fare_amount, CAST(extra AS DECIMAL(18,3)) AS extra,
+         CAST(mta_tax AS DECIMAL(18,3)) AS mta_tax, CAST(tip_amount AS DECIMAL(18,3)) AS tip_amount,
+         CAST(tolls_amount AS DECIMAL(18,3)) AS tolls_amount,
+         CAST(improvement_surcharge AS DECIMAL(18,3)) AS improvement_surcharge,
+         CAST(total_amount AS DECIMAL(18,3)) AS total_amount, CAST(payment_type AS INTEGER) AS payment_type
+  FROM yellow_trips WHERE VendorID IS NOT NULL)"""
+
+_STG_GREEN_CTE = """
+stg_green AS (
+  SELECT CAST(VendorID AS INTEGER) AS vendor_id, TRY_CAST(RatecodeID AS INTEGER) AS rate_code_id,
+         CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+         timezone('UTC', lpep_pickup_datetime) AS pickup_datetime,
+         timezone('UTC', lpep_dropoff_datetime) AS dropoff_datetime,
+         store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count,
+         CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance,
+         CAST(fare_amount AS DECIMAL(18,3)) AS fare_amount, CAST(extra AS DECIMAL(18,3)) AS extra,
+         CAST(mta_tax AS DECIMAL(18,3)) AS mta_tax, CAST(tip_amount AS DECIMAL(18,3)) AS tip_amount,
+         CAST(tolls_amount AS DECIMAL(18,3)) AS tolls_amount,
+         CAST(improvement_surcharge AS DECIMAL(18,3)) AS improvement_surcharge,
+         CAST(total_amount AS DECIMAL(18,3)) AS total_amount, TRY_CAST(payment_type AS INTEGER) AS payment_type,
+         TRY_CAST(trip_type AS INTEGER) AS trip_type, CAST(ehail_fee AS DECIMAL(18,3)) AS ehail_fee
+  FROM green_trips WHERE VendorID IS NOT NULL)"""
+
+_UNIONED_CTE = """
+unioned AS (
+  SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime, dropoff_datetime,
+         store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, extra, mta_tax,
+         tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type,
+         'Green' AS service_type FROM stg_green
+  UNION ALL
+  SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime, dropoff_datetime,
+         store_and_fwd_flag, passenger_count, trip_distance, 1, fare_amount, extra, mta_tax,
+         tip_amount, tolls_amount, CAST(0 AS DECIMAL(18,3)), improvement_surcharge, total_amount, payment_type,
+         'Yellow' FROM stg_yellow)"""
+
+_INT_TRIPS_CTE = """
+ranked AS (
+  SELECT *, coalesce(payment_type, 0) AS payment_code,
+         row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
+           ORDER BY dropoff_datetime NULLS LAST, rate_code_id NULLS LAST, dropoff_location_id NULLS LAST,
+                    store_and_fwd_flag NULLS LAST, passenger_count NULLS LAST, trip_distance NULLS LAST,
+                    trip_type NULLS LAST, fare_amount NULLS LAST, extra NULLS LAST, mta_tax NULLS LAST,
+                    tip_amount NULLS LAST, tolls_amount NULLS LAST, ehail_fee NULLS LAST,
+                    improvement_surcharge NULLS LAST, total_amount NULLS LAST,
+                    coalesce(payment_type, 0) NULLS LAST) AS rn
+  FROM unioned),
+int_trips AS (
+  SELECT md5(concat_ws('-', coalesce(CAST(vendor_id AS VARCHAR), '_null_'),
+                       coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '_null_'),
+                       coalesce(CAST(pickup_location_id AS VARCHAR), '_null_'),
+                       coalesce(service_type, '_null_'))) AS trip_id,
+         vendor_id, service_type, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
+         dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, extra,
+         mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
+         payment_code AS payment_type, coalesce(p.description, 'Unknown') AS payment_type_description
+  FROM ranked LEFT JOIN payment_types p ON ranked.payment_code = p.payment_type
+  WHERE rn = 1)"""
+
+_FCT_TRIPS_CTE = """
+fct AS (
+  SELECT t.trip_id, t.vendor_id, t.service_type, t.rate_code_id,
+         t.pickup_location_id, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
+         t.dropoff_location_id, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+         t.pickup_datetime, t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count, t.trip_distance,
+         t.trip_type, datediff('minute', t.pickup_datetime, t.dropoff_datetime) AS trip_duration_minutes,
+         t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee,
+         t.improvement_surcharge, t.total_amount, t.payment_type, t.payment_type_description
+  FROM int_trips t
+  LEFT JOIN zones pz ON t.pickup_location_id = pz.locationid
+  LEFT JOIN zones dz ON t.dropoff_location_id = dz.locationid)"""
+
+_CHAIN = ",".join([_STG_YELLOW_CTE, _STG_GREEN_CTE, _UNIONED_CTE, _INT_TRIPS_CTE, _FCT_TRIPS_CTE])
+
+STG_YELLOW_TRIPS_SQL = f"WITH {_STG_YELLOW_CTE} SELECT * FROM stg_yellow"
+STG_GREEN_TRIPS_SQL = f"WITH {_STG_GREEN_CTE} SELECT * FROM stg_green"
+INT_TRIPS_UNIONED_SQL = f"WITH {_STG_YELLOW_CTE},{_STG_GREEN_CTE},{_UNIONED_CTE} SELECT * FROM unioned"
+INT_TRIPS_SQL = f"WITH {_CHAIN} SELECT * FROM int_trips"
+FCT_TRIPS_SQL = f"WITH {_CHAIN} SELECT * FROM fct"
+DIM_ZONES_SQL = "SELECT locationid AS location_id, borough, zone, service_zone FROM zones"
+DIM_VENDORS_SQL = f"""WITH {_CHAIN}
+SELECT DISTINCT vendor_id, CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies'
+  WHEN 2 THEN 'VeriFone Inc.' WHEN 4 THEN 'Unknown/Other' END AS vendor_name FROM fct"""
+MONTHLY_ZONE_REVENUE_SQL = f"""WITH {_CHAIN}
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+       CAST(sum(fare_amount) AS DECIMAL(18,3)) AS revenue_monthly_fare,
+       CAST(sum(extra) AS DECIMAL(18,3)) AS revenue_monthly_extra,
+       CAST(sum(mta_tax) AS DECIMAL(18,3)) AS revenue_monthly_mta_tax,
+       CAST(sum(tip_amount) AS DECIMAL(18,3)) AS revenue_monthly_tip_amount,
+       CAST(sum(tolls_amount) AS DECIMAL(18,3)) AS revenue_monthly_tolls_amount,
+       CAST(sum(ehail_fee) AS DECIMAL(18,3)) AS revenue_monthly_ehail_fee,
+       CAST(sum(improvement_surcharge) AS DECIMAL(18,3)) AS revenue_monthly_improvement_surcharge,
+       CAST(sum(total_amount) AS DECIMAL(18,3)) AS revenue_monthly_total_amount,
+       count(*) AS total_monthly_trips,
+       avg(CAST(passenger_count AS DOUBLE)) AS avg_monthly_passenger_count,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_monthly_trip_distance
+FROM fct GROUP BY 1, 2, 3"""

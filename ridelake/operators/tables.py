@@ -23,6 +23,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+#: Marker file a completed table build leaves behind.
+DONE_MARKER = "_BUILD_DONE"
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{DONE_MARKER}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(marker, True).close()
+
+
+def is_done(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/{DONE_MARKER}")
+
+
 def write_parquet_sized(df: DataFrame, path: str, n_files: int | None = None, mode: str = "overwrite",
                         compression: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet as ``n_files`` files (a shuffle when growing, a merge when shrinking)."""
@@ -51,7 +66,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     keys = [*partition_cols, *cluster_cols, *tiebreak]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*partition_cols, *cluster_cols)
-    laid.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    writer = laid.write.mode(mode).partitionBy(*partition_cols)
+    if mode == "overwrite" and not path_exists(df.sparkSession, path):
+        # A new table needs no per-partition staging and renames.
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path)
 
 
 def partition_stats(spark: SparkSession, path: str, partition_col: str) -> DataFrame:

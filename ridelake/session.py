@@ -38,6 +38,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings to an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
         spark.conf.set(key, DEFAULT_CONF[key])
+    # Listing a day-partitioned table is a distributed job; one task per core
+    # group of folders, not one task per folder.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(max(8, spark.sparkContext.defaultParallelism)))
     return spark
 
 

@@ -129,7 +129,8 @@ def merge_insert_new(spark: SparkSession, source: DataFrame, target_path: str, k
     does.  With ``partition_col`` (a column that follows from the key) only the
     target partitions the batch touches are read.  Returns the rows appended.
     """
-    target = spark.read.parquet(target_path)
+    # The target shares the source's columns; an empty target has no files to infer them from.
+    target = spark.read.schema(source.schema).parquet(target_path)
     if partition_col:
         touched = [r[0] for r in source.select(partition_col).distinct().collect()]
         target = target.filter(F.col(partition_col).isin(touched))

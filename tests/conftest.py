@@ -41,8 +41,13 @@ def sf(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def tiny(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture()

@@ -143,3 +143,11 @@ FHV_EXTERNAL_TABLE_COUNTS_SQL = """
 SELECT count(*) AS trip_count, count(DISTINCT dispatching_base_num) AS distinct_bases
 FROM fhv_trips WHERE source_file LIKE '%\\_2019-%' ESCAPE '\\'
 """
+
+
+LONGEST_TRIP_DAYS_MINUTES_SQL = """
+SELECT CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date,
+       max((epoch(dropoff_datetime)::BIGINT - epoch(pickup_datetime)::BIGINT) / 60.0) AS max_duration_minutes
+FROM fhv_trips GROUP BY 1 HAVING max_duration_minutes IS NOT NULL
+ORDER BY max_duration_minutes DESC, pickup_date ASC LIMIT 10
+"""

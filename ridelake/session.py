@@ -82,6 +82,10 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    if not spark.sparkContext.master.startswith("local"):
+        # On a cluster the package is shipped with --py-files or installed on the workers.
+        _SHIPPED.add(app)
+        return
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))

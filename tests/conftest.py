@@ -9,7 +9,7 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
-from ridelake.session import DEFAULT_CONF
+from ridelake.session import DEFAULT_CONF, prepare
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -23,7 +23,7 @@ def spark():
         builder = builder.config(key, value)
     if not builder._options.get("spark.checkpoint.dir"):
         builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ridelake-test-"))
-    session = builder.getOrCreate()
+    session = prepare(builder.getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -15,6 +15,7 @@ from ridelake.operators.relational import (
     dedup_keep_first, join_lookup_default, join_zone_names, small_side, union_with_defaults,
 )
 from ridelake.operators.tables import incremental_rows, merge_upsert, path_exists
+from ridelake.plans.revenue import exact_mean
 from ridelake.schemas import FCT_TRIPS, MONEY, VENDOR_NAMES
 from ridelake.session import scratch_path
 from ridelake.sources.tables import read_table
@@ -144,8 +145,8 @@ def monthly_zone_revenue_model(fct: DataFrame) -> DataFrame:
                         "service_type")
             .agg(*[F.sum(c).cast(_DEC).alias(f"revenue_monthly_{a}") for a, c in sums.items()],
                  F.count(F.lit(1)).alias("total_monthly_trips"),
-                 F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count"),
-                 F.avg(F.col("trip_distance").cast("double")).alias("avg_monthly_trip_distance")))
+                 exact_mean("passenger_count", 0).alias("avg_monthly_passenger_count"),
+                 exact_mean("trip_distance").alias("avg_monthly_trip_distance")))
 
 
 # --- jobs over the lake tables ---------------------------------------------------------------
@@ -326,6 +327,7 @@ SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
        CAST(sum(improvement_surcharge) AS DECIMAL(18,3)) AS revenue_monthly_improvement_surcharge,
        CAST(sum(total_amount) AS DECIMAL(18,3)) AS revenue_monthly_total_amount,
        count(*) AS total_monthly_trips,
-       avg(CAST(passenger_count AS DOUBLE)) AS avg_monthly_passenger_count,
-       avg(CAST(trip_distance AS DOUBLE)) AS avg_monthly_trip_distance
+       CAST(sum(CAST(passenger_count AS DECIMAL(38,0))) AS DOUBLE) / count(passenger_count)
+         AS avg_monthly_passenger_count,
+       CAST(sum(CAST(trip_distance AS DECIMAL(38,3))) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
 FROM fct GROUP BY 1, 2, 3"""

@@ -28,6 +28,13 @@ def trips_union(green: DataFrame, yellow: DataFrame) -> DataFrame:
                                  "yellow": _standard_times(yellow, "yellow")})
 
 
+def exact_mean(col: str, scale: int = 3) -> F.Column:
+    """Mean of the non-null values from an exact decimal sum, so it does not depend on the
+    order in which partitions are combined."""
+    total = F.sum(F.col(col).cast(f"decimal(38,{scale})")).cast("double")
+    return total / F.count(col)
+
+
 def monthly_revenue(trips: DataFrame) -> DataFrame:
     """Per pickup zone id, month and service: eight amount sums and two averages."""
     sums = [F.sum(c).alias(f"revenue_monthly_{a}") for c, a in zip(MONTHLY_SUM_COLUMNS, _SUM_ALIASES)]
@@ -35,8 +42,8 @@ def monthly_revenue(trips: DataFrame) -> DataFrame:
                           F.date_trunc("month", "pickup_datetime").alias("revenue_month"),
                           "service_type")
             .agg(*sums,
-                 F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count"),
-                 F.avg("trip_distance").alias("avg_monthly_trip_distance")))
+                 exact_mean("passenger_count", 0).alias("avg_monthly_passenger_count"),
+                 exact_mean("trip_distance").alias("avg_monthly_trip_distance")))
 
 
 def run_monthly_revenue_job(spark: SparkSession, input_green: str, input_yellow: str, output: str,
@@ -82,8 +89,9 @@ SELECT PULocationID AS revenue_zone,
        sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
        sum(total_amount) AS revenue_monthly_total_amount,
        sum(congestion_surcharge) AS revenue_monthly_congestion_surcharge,
-       avg(passenger_count::DOUBLE) AS avg_monthly_passenger_count,
-       avg(trip_distance) AS avg_monthly_trip_distance
+       CAST(sum(CAST(passenger_count AS DECIMAL(38,0))) AS DOUBLE) / count(passenger_count)
+         AS avg_monthly_passenger_count,
+       CAST(sum(CAST(trip_distance AS DECIMAL(38,3))) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
 FROM trips GROUP BY 1, 2, 3
 """
 

@@ -22,6 +22,7 @@ from ridelake.streaming.codecs import (
     branch_by_amount, decode_all_strings, decode_delimited, decode_ride_events, ride_event_columns,
     split_ride_events, value_text,
 )
+from ridelake.streaming.messages import DELIMITED_RIDES_CTE, RIDE_EVENTS_CTE
 from ridelake.streaming.sinks import DedupAppendTable, UpsertTable, drain, start_query
 
 MESSAGES = "ride_messages.parquet"
@@ -354,3 +355,106 @@ def watermark_late_rows(spark: SparkSession, data_dir: str, delays_seconds: tupl
     typed = decoded.select("partition", "offset", F.col("timestamp").alias("record_time"), "PULocationID",
                            "total_amount", "event_timestamp")
     return late_rows(typed, "event_timestamp", ["record_time", "partition", "offset"], list(delays_seconds))
+
+
+# --- the same questions in DuckDB SQL, to check the jobs against ------------------------------
+
+RUNNING_VENDOR_COUNT_SQL = f"""WITH {DELIMITED_RIDES_CTE}
+SELECT vendor_id, count(*) AS count FROM rides_csv GROUP BY 1"""
+
+STREAM_DISTINCT_VENDORS_SQL = f"""WITH {DELIMITED_RIDES_CTE}
+SELECT count(DISTINCT vendor_id) AS distinct_vendors FROM rides_csv"""
+
+MINUTE_COUNTS_EXPIRING_SQL = f"""WITH {DELIMITED_RIDES_CTE},
+w AS (SELECT vendor_id, date_trunc('minute', timezone('UTC', "timestamp")) AS window_start FROM rides_csv)
+SELECT vendor_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end, count(*) AS count
+FROM w GROUP BY 1, 2"""
+
+SLIDING_VENDOR_COUNTS_TO_TOPIC_SQL = f"""WITH {DELIMITED_RIDES_CTE},
+b AS (SELECT vendor_id, to_timestamp(floor(epoch(tpep_pickup_datetime) / 300) * 300) AS s
+      FROM rides_csv WHERE tpep_pickup_datetime IS NOT NULL),
+w AS (SELECT vendor_id, timezone('UTC', s) AS window_start FROM b
+      UNION ALL SELECT vendor_id, timezone('UTC', s) - INTERVAL 5 MINUTE FROM b),
+c AS (SELECT window_start, vendor_id, count(*) AS count FROM w GROUP BY 1, 2)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, vendor_id, count,
+       CAST(vendor_id AS VARCHAR) AS key,
+       strftime(window_start, '%Y-%m-%d %H:%M:%S') || ', ' || CAST(count AS VARCHAR) AS value
+FROM c"""
+
+TUMBLING_COUNT_GRACE_SQL = """
+WITH w AS (SELECT decode(key) AS key,
+                  timezone('UTC', to_timestamp(floor(epoch("timestamp") / 10) * 10)) AS window_start
+           FROM ride_messages WHERE topic = 'rides_json')
+SELECT key, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS count
+FROM w GROUP BY 1, 2"""
+
+MINUTE_HIT_COUNTS_SQL = f"""WITH {RIDE_EVENTS_CTE}
+SELECT date_trunc('minute', event_timestamp) AS window_start, PULocationID, count(*) AS num_hits
+FROM rides GROUP BY 1, 2"""
+
+STREAM_ZONE_REVENUE_HOURLY_SQL = f"""WITH {RIDE_EVENTS_CTE}
+SELECT date_trunc('hour', event_timestamp) AS window_start, PULocationID, count(*) AS num_trips,
+       sum(total_amount) AS total_revenue
+FROM rides GROUP BY 1, 2"""
+
+STREAM_TO_TABLE_SQL = f"""WITH {RIDE_EVENTS_CTE},
+once AS (SELECT DISTINCT "partition", "offset", PULocationID, DOLocationID, trip_distance, total_amount,
+                event_timestamp FROM rides)
+SELECT PULocationID, DOLocationID, trip_distance, total_amount, event_timestamp AS pickup_datetime FROM once"""
+
+BRANCH_BY_AMOUNT_SQL = """
+WITH r AS (SELECT "partition", "offset", key, value, decode(value) AS v FROM ride_messages WHERE topic = 'rides_json'),
+j AS (SELECT "partition", "offset", key, value, CASE WHEN json_valid(v) THEN v END AS v FROM r),
+a AS (SELECT *, CASE WHEN json_type(v) = 'OBJECT'
+                     THEN TRY_CAST(json_extract_string(v, '$.total_amount') AS DOUBLE) END AS total_amount FROM j)
+SELECT "partition", "offset", total_amount,
+       CASE WHEN total_amount >= 40 THEN 'high_amount' ELSE 'low_amount' END AS target_topic, key, value
+FROM a"""
+
+ZONE_COUNT_CHANGELOG_SQL = """
+SELECT decode(key) AS key, "offset",
+       row_number() OVER (PARTITION BY decode(key) ORDER BY "offset") AS count
+FROM ride_messages WHERE topic = 'rides_json'"""
+
+STREAM_DROPOFF_PICKUP_JOIN_SQL = """
+WITH r AS (
+  SELECT decode(key) AS key, "timestamp" AS rts,
+         CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v
+  FROM ride_messages WHERE topic = 'rides_json'),
+rides AS (
+  SELECT key, rts, json_extract_string(v, '$.VendorID') AS VendorID,
+         try_strptime(json_extract_string(v, '$.tpep_dropoff_datetime'), '%Y-%m-%d %H:%M:%S') AS dropoff
+  FROM r WHERE json_type(v) = 'OBJECT'),
+p AS (
+  SELECT "timestamp" AS pts, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v
+  FROM ride_messages WHERE topic = 'pickup_locations'),
+pickups AS (
+  SELECT pts, TRY_CAST(json_extract_string(v, '$.PULocationID') AS BIGINT) AS zone,
+         try_strptime(json_extract_string(v, '$.tpep_pickup_datetime'), '%Y-%m-%d %H:%M:%S') AS pickup
+  FROM p WHERE json_type(v) = 'OBJECT')
+SELECT rides.key, VendorID, zone AS PULocationID, pickup AS pickupTime, dropoff AS lastDropoffTime
+FROM rides JOIN pickups ON rides.key = CAST(pickups.zone AS VARCHAR)
+ AND rides.rts BETWEEN pickups.pts - INTERVAL 20 MINUTE AND pickups.pts + INTERVAL 20 MINUTE
+WHERE abs(epoch(pickup) - epoch(dropoff)) < 660"""
+
+_GREEN_TYPES = {"int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR"}
+
+
+def _green_sql() -> str:
+    cols = []
+    for name, dtype in GREEN_FIELDS:
+        raw = f"nullif(json_extract_string(v, '$.{name}'), '')"
+        if dtype == "timestamp":
+            expr = f"try_strptime({raw}, '%Y-%m-%d %H:%M:%S')"
+        elif dtype == "string":
+            expr = raw
+        else:
+            expr = f"TRY_CAST({raw} AS {_GREEN_TYPES[dtype]})"
+        cols.append(f"CASE WHEN ok THEN {expr} END AS {name}")
+    return ("WITH r AS (SELECT decode(value) AS v FROM ride_messages WHERE topic = 'green_events'),\n"
+            "j AS (SELECT CASE WHEN json_valid(v) THEN v END AS v FROM r),\n"
+            "o AS (SELECT v, coalesce(json_type(v) = 'OBJECT', false) AS ok FROM j)\n"
+            "SELECT " + ",\n       ".join(cols) + "\nFROM o")
+
+
+DECODE_GREEN_EVENTS_SQL = _green_sql()

@@ -166,13 +166,15 @@ def tip_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_info(rows: DataFrame) -> DataFrame:
     """Per feature: min, max, mean, median, sample stddev (numeric) or distinct categories, and nulls.
 
-    One aggregation computes every statistic; the median is approximate (rank
-    error below 0.01% of the rows).
+    One aggregation computes every statistic; means come from exact decimal sums,
+    and the median is approximate (rank error below 0.01% of the rows).
     """
     aggs = []
     for c in NUMERIC:
         x = F.col(c).cast("double")
-        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
+        exact_sum = F.sum(F.col(c).cast("decimal(38,6)")).cast("double")
+        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
+                 (exact_sum / F.count(x)).alias(f"{c}__mean"),
                  F.percentile_approx(x, 0.5, 10000).cast("double").alias(f"{c}__median"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.count_if(x.isNull()).alias(f"{c}__nulls")]
     for c in CATEGORICAL:
@@ -312,3 +314,23 @@ def tip_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     table, best = tune(training_rows(spark, data_dir))
     save_model(best, spark, f"{default_model_name(data_dir)}_tuned")
     return table
+
+
+TIP_FEATURE_TABLE_SQL = """
+SELECT CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance,
+       CAST(PULocationID AS VARCHAR) AS PULocationID, CAST(DOLocationID AS VARCHAR) AS DOLocationID,
+       CAST(payment_type AS VARCHAR) AS payment_type, fare_amount, tolls_amount, tip_amount
+FROM yellow_trips WHERE fare_amount IS NOT NULL AND fare_amount <> 0
+"""
+
+TIP_MODEL_EVALUATE_SQL = """
+WITH s AS (SELECT tip_amount AS label, fare_amount * 0.15 AS pred FROM yellow_trips
+           WHERE fare_amount IS NOT NULL AND fare_amount <> 0 AND tip_amount IS NOT NULL),
+e AS (SELECT label, pred, label - pred AS err FROM s)
+SELECT avg(abs(err)) AS mean_absolute_error, avg(err * err) AS mean_squared_error,
+       avg(power(ln(1 + greatest(pred, 0)) - ln(1 + greatest(label, 0)), 2)) AS mean_squared_log_error,
+       median(abs(err)) AS median_absolute_error,
+       1 - sum(err * err) / (var_pop(label) * count(*)) AS r2_score,
+       1 - var_pop(err) / var_pop(label) AS explained_variance
+FROM e
+"""

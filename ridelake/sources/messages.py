@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.schemas import MESSAGE
+from ridelake.session import prepare
 from ridelake.sources.tables import utc_timestamps
 
 
@@ -25,6 +26,7 @@ def _topics(df: DataFrame, topics: Sequence[str] | str | None) -> DataFrame:
 def read_topic(spark: SparkSession, path: str, topics: Sequence[str] | str | None = None,
                fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Read topic records as a batch."""
+    prepare(spark)
     if fmt == "kafka":
         df = spark.read.format("kafka").options(**(options or {})).load()
     else:
@@ -44,6 +46,7 @@ def read_topic_stream(spark: SparkSession, path: str, topics: Sequence[str] | st
                       fmt: str = "parquet", options: dict[str, str] | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read topic records as a stream (Kafka, or files with Kafka's columns)."""
+    prepare(spark)
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         df = reader.load()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.session import prepare
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -15,7 +17,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
-    """Read the Parquet table ``name`` under ``base_dir``; timestamps come back in UTC."""
+    """Read the Parquet table ``name`` under ``base_dir``; timestamps come back in UTC.
+
+    The session is pinned to UTC first, so day, hour and month cuts are UTC cuts
+    whatever session the caller brings.
+    """
+    prepare(spark)
     df = utc_timestamps(spark.read.parquet(table_path(base_dir, name)))
     return df.select(*columns) if columns else df
 

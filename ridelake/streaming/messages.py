@@ -143,3 +143,11 @@ SELECT 'rides_csv' AS topic, encode(CAST(VendorID AS VARCHAR)) AS key,
                         coalesce(CAST(total_amount AS VARCHAR), ''))) AS value
 FROM yellow_trips
 """
+
+PUBLISH_RIDES_JSON_SQL = """
+SELECT 'rides' AS topic, CAST(NULL AS BLOB) AS key,
+       encode(CAST(json_object('PULocationID', PULocationID, 'DOLocationID', DOLocationID,
+                               'trip_distance', trip_distance, 'total_amount', total_amount,
+                               'tpep_pickup_datetime', epoch_ms(tpep_pickup_datetime)) AS VARCHAR)) AS value
+FROM yellow_trips
+"""

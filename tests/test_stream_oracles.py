@@ -12,6 +12,7 @@ CASES = [
     (messages.decode_ride_events, messages.DECODE_RIDE_EVENTS_SQL),
     (messages.conform_ride_versions, messages.CONFORM_RIDE_VERSIONS_SQL),
     (messages.publish_rides_delimited, messages.PUBLISH_RIDES_DELIMITED_SQL),
+    (messages.publish_rides_json, messages.PUBLISH_RIDES_JSON_SQL),
     (jobs.running_vendor_count, jobs.RUNNING_VENDOR_COUNT_SQL),
     (jobs.stream_distinct_vendors, jobs.STREAM_DISTINCT_VENDORS_SQL),
     (jobs.minute_counts_expiring, jobs.MINUTE_COUNTS_EXPIRING_SQL),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -181,8 +181,8 @@ def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys:
         staged.write.mode("overwrite").parquet(target_path)
 
 
-def high_water_mark(target: DataFrame | None, ts_col: str) -> Column | None:
-    """The target's newest ``ts_col`` as a scalar column, or None for a missing table."""
+def high_water_mark(target: DataFrame | None, ts_col: str):
+    """The target's newest ``ts_col`` (one value), or None for a missing or empty table."""
     if target is None:
         return None
     return target.agg(F.max(ts_col)).first()[0]

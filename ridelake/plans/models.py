@@ -16,9 +16,10 @@ from ridelake.operators.relational import (
 )
 from ridelake.operators.tables import incremental_rows, merge_upsert, path_exists
 from ridelake.plans.revenue import exact_mean
-from ridelake.schemas import FCT_TRIPS, MONEY, VENDOR_NAMES
-from ridelake.session import scratch_path
-from ridelake.sources.tables import read_table
+from ridelake.schemas import FCT_TRIPS, MONEY, VENDOR_NAMES, ZONES
+from ridelake.session import prepare, scratch_path
+from ridelake.sources.csv import load_seed
+from ridelake.sources.tables import read_table, table_path
 
 _DEC = MONEY.simpleString()
 _AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
@@ -206,8 +207,9 @@ def run_fct_trips_incremental(spark: SparkSession, source_fact: DataFrame, table
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone dimension."""
-    return dim_zones_model(read_table(spark, data_dir, "zones"))
+    """Zone dimension, from the zone lookup loaded as a typed seed."""
+    prepare(spark)
+    return dim_zones_model(load_seed(spark, table_path(data_dir, "zones"), ZONES))
 
 
 def dim_vendors(spark: SparkSession, data_dir: str) -> DataFrame:

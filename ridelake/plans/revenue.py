@@ -112,11 +112,16 @@ UNION ALL SELECT 'yellow', count(*) FROM yellow_trips
 HOURLY_FROM = "2020-01-01 00:00:00"
 
 
-def hourly_revenue(trips: DataFrame, pickup_col: str, since: str = HOURLY_FROM) -> DataFrame:
-    """Revenue and trip count per pickup hour and zone, for pickups at or after ``since``."""
+def hourly_revenue(trips: DataFrame, pickup_col: str, since: str = HOURLY_FROM,
+                   amount_alias: str = "amount", count_alias: str = "number_records") -> DataFrame:
+    """Revenue and trip count per pickup hour and zone, for pickups at or after ``since``.
+
+    The map-and-reduce form of the same report names its columns revenue and
+    count; pass them as the aliases.  Partial aggregation plays the reducer's part.
+    """
     return (trips.filter(F.col(pickup_col) >= F.lit(since).cast("timestamp"))
             .groupBy(F.date_trunc("hour", pickup_col).alias("hour"), F.col("PULocationID").alias("zone"))
-            .agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("number_records")))
+            .agg(F.sum("total_amount").alias(amount_alias), F.count(F.lit(1)).alias(count_alias)))
 
 
 def _hourly_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:

@@ -77,3 +77,15 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     rendered = ", ".join(f"`{k}` '{v}'" for k, v in opts.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING {fmt} OPTIONS ({rendered})")
     return spark.table(name)
+
+
+def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A small lookup file (header CSV or Parquet) read with its declared column types.
+
+    Text such as 'N/A' or 'NA' stays text: only an empty CSV field is null.
+    """
+    if path.endswith(".csv") or path.endswith(".csv.gz"):
+        return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+                .option("nullValue", "").option("nanValue", "\u0000NaN").csv(path))
+    raw = spark.read.parquet(path)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -105,3 +105,22 @@ class DedupAppendTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
+
+
+def run_side_by_side(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
+    """Wait while several queries, each with its own checkpoint, run in one application.
+
+    Returns when all have stopped (or at the timeout); the first failure is raised.
+    """
+    import time
+
+    deadline = None if timeout_seconds is None else time.time() + timeout_seconds
+    while any(q.isActive for q in queries):
+        left = None if deadline is None else max(0.0, deadline - time.time())
+        if left == 0.0:
+            break
+        spark.streams.awaitAnyTermination(left)
+        spark.streams.resetTerminated()
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()

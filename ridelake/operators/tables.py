@@ -38,6 +38,22 @@ def is_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{DONE_MARKER}")
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column, from the folder names alone (no data file is opened)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.append(jvm.java.net.URLDecoder.decode(name[len(prefix):], "UTF-8"))
+    return out
+
+
 def write_parquet_sized(df: DataFrame, path: str, n_files: int | None = None, mode: str = "overwrite",
                         compression: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet as ``n_files`` files (a shuffle when growing, a merge when shrinking)."""

@@ -84,8 +84,8 @@ class DedupAppendTable:
     """Append-only table that stores each record once, by a record key, across replays and restarts.
 
     A batch drops its own repeats, then the keys already stored by earlier
-    batches; its rows go under its batch id, so re-running the batch rewrites
-    that partition with the same rows.
+    batches (looking only inside its own offset ranges); its rows go under its
+    batch id, so re-running the batch rewrites that partition with the same rows.
     """
 
     def __init__(self, path: str, keys: Sequence[str]):
@@ -96,13 +96,29 @@ class DedupAppendTable:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(self.keys)
         if path_exists(spark, self.path):
-            earlier = (spark.read.parquet(self.path).filter(F.col(BATCH_COLUMN) != batch_id)
-                       .select(*self.keys))
+            earlier = spark.read.parquet(self.path).filter(F.col(BATCH_COLUMN) != batch_id)
+            earlier = earlier.filter(self._offset_ranges(fresh)).select(*self.keys)
             fresh = fresh.join(earlier, self.keys, "left_anti")
         (fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(self.path))
 
+    def _offset_ranges(self, batch: DataFrame):
+        """Only stored rows inside the batch's offset range of each topic partition can repeat it.
+
+        The predicate reaches the Parquet scan, whose min/max statistics skip the
+        files of batches with other offset ranges, so the check does not read
+        the whole table.
+        """
+        if not {"topic", "partition", "offset"} <= set(self.keys):
+            return F.lit(True)
+        ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        cond = F.lit(False)
+        for r in ranges.collect():
+            cond = cond | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                           & F.col("offset").between(r["lo"], r["hi"]))
+        return cond
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 

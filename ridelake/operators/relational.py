@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged, so the join falls back to a shuffle join chosen by the optimizer.
+    The check reads at most ``max_rows + 1`` rows and is remembered for the same
+    plan over the same files.  A larger side is returned unchanged, so the join
+    falls back to a shuffle join chosen by the optimizer.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 def union_common_columns(frames: Mapping[str, DataFrame], tag_column: str = "service_type") -> DataFrame:

@@ -325,21 +325,28 @@ def stream_distinct_vendors(spark: SparkSession, data_dir: str, table_name: str
 # --- late data --------------------------------------------------------------------------------
 
 def late_rows(events: DataFrame, time_col: str, order_cols: list[str], delays_seconds: list[int],
-              bucket_seconds: int = 60) -> DataFrame:
+              bucket_seconds: int = 60, buckets_per_group: int = 1440) -> DataFrame:
     """Rows an event-time watermark of each delay drops: their time is behind the largest
     event time of all earlier rows (in ``order_cols`` order) minus the delay.
 
-    The running maximum is computed per arrival bucket and carried across buckets
-    from a small per-bucket summary, so no single task sees the whole stream.
-    Returns one row per (delay, late row) with the watermark it fell behind.
+    The running maximum is a two-level scan: rows are ranked inside their arrival
+    bucket, each bucket carries the maximum of the earlier buckets of its group
+    (a day of minutes by default), and each group the maximum of the earlier
+    groups.  Only the per-group summary, one row per group, is ordered in a
+    single task.  Returns one row per (delay, late row) with the watermark it fell
+    behind.
     """
-    arrival = F.floor(F.unix_seconds(F.col(order_cols[0])) / bucket_seconds)
-    rows = events.withColumn("_bucket", arrival)
-    per_bucket = rows.groupBy("_bucket").agg(F.max(time_col).alias("_bmax"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_bucket", F.max("_bmax").over(before).alias("_carry"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_local", F.max(time_col).over(within)).join(carried, "_bucket")
+    bucket = F.floor(F.unix_seconds(F.col(order_cols[0])) / bucket_seconds)
+    rows = events.withColumn("_b", bucket).withColumn("_g", F.floor(F.col("_b") / buckets_per_group))
+    per_bucket = rows.groupBy("_g", "_b").agg(F.max(time_col).alias("_bmax"))
+    in_group = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_carry = per_bucket.withColumn("_cb", F.max("_bmax").over(in_group))
+    groups = per_bucket.groupBy("_g").agg(F.max("_bmax").alias("_gmax"))
+    before = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    group_carry = groups.select("_g", F.max("_gmax").over(before).alias("_cg"))
+    carried = bucket_carry.join(group_carry, "_g").select("_b", F.greatest("_cb", "_cg").alias("_carry"))
+    within = Window.partitionBy("_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("_local", F.max(time_col).over(within)).join(carried, "_b")
     seen = seen.withColumn("_max_before", F.greatest("_local", "_carry"))
     delays = F.explode(F.array(*[F.lit(d) for d in delays_seconds])).alias("delay_seconds")
     out = seen.select(delays, "*")

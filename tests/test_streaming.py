@@ -174,3 +174,48 @@ def test_stream_to_table_survives_restart_and_redelivery(spark, tmp_dir):
     got = sorted(r.offset for r in table.read(spark).collect())
     assert got == [0, 1, 2, 3, 4, 5]
     assert os.path.isdir(f"{tmp_dir}/ck")
+
+
+def test_late_rows_match_a_sequential_scan(spark):
+    import random
+
+    rng = random.Random(9)
+    rows, t = [], T0
+    for i in range(300):
+        t = t + dt.timedelta(seconds=rng.randint(0, 40))
+        event = t - dt.timedelta(seconds=rng.choice([0, 0, 2, 4, 8, 20, 3600]))
+        rows.append((i, t, event))
+    df = spark.createDataFrame(rows, "offset bigint, record_time timestamp, event_time timestamp")
+    got = sorted((r.delay_seconds, r.offset) for r in jobs.late_rows(
+        df, "event_time", ["record_time", "offset"], [1, 5, 15], bucket_seconds=60, buckets_per_group=7).collect())
+    want = []
+    for delay in (1, 5, 15):
+        best = None
+        for off, _, ev in rows:
+            if best is not None and ev < best - dt.timedelta(seconds=delay):
+                want.append((delay, off))
+            best = ev if best is None else max(best, ev)
+    assert got == sorted(want)
+
+
+def test_upsert_window_counts_survive_restart(spark, tmp_dir):
+    src = f"{tmp_dir}/src"
+    out = jobs.UpsertTable(f"{tmp_dir}/table", ["key", "window_start"])
+
+    def add(secs, first_offset):
+        rows = [msg("rides_json", 1, "{}", T0 + dt.timedelta(seconds=s), 0, first_offset + i) for i, s in enumerate(secs)]
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = read_topic_stream(spark, src, "rides_json", max_files_per_trigger=1)
+        keyed = stream.select(F.col("key").cast("string").alias("key"), "timestamp")
+        counts = jobs.windowed_counts(keyed, "timestamp", ["key"], "1 minute")
+        drain(start_query(counts, f"{tmp_dir}/ck", output_mode="update", foreach_batch=out.write_batch,
+                          available_now=True))
+
+    add([1, 2, 3], 0)
+    run()
+    add([4, 70], 3)
+    run()
+    run()
+    assert {r.window_start.minute: r["count"] for r in out.read(spark).collect()} == {0: 4, 1: 1}

@@ -166,8 +166,10 @@ def tip_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_info(rows: DataFrame) -> DataFrame:
     """Per feature: min, max, mean, median, sample stddev (numeric) or distinct categories, and nulls.
 
-    One aggregation computes every statistic; means come from exact decimal sums,
-    and the median is approximate (rank error below 0.01% of the rows).
+    The numeric statistics come from one aggregation (means from exact decimal
+    sums; the median is approximate, rank error below 0.01% of the rows).  The
+    categorical columns are stacked into (feature, value) rows and counted in
+    one grouped distinct aggregation, instead of one distinct pass per column.
     """
     aggs = []
     for c in NUMERIC:
@@ -177,19 +179,22 @@ def feature_info(rows: DataFrame) -> DataFrame:
                  (exact_sum / F.count(x)).alias(f"{c}__mean"),
                  F.percentile_approx(x, 0.5, 10000).cast("double").alias(f"{c}__median"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.count_if(x.isNull()).alias(f"{c}__nulls")]
-    for c in CATEGORICAL:
-        aggs += [F.count_distinct(c).alias(f"{c}__cats"), F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")]
     stats = rows.agg(*aggs)
+    numeric = stats.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("input"), F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"),
+                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__median").alias("median"),
+                 F.col(f"{c}__stddev").alias("stddev"), F.lit(None).cast("bigint").alias("category_count"),
+                 F.col(f"{c}__nulls").cast("bigint").alias("null_count")) for c in NUMERIC])))
+    stacked = rows.select(F.inline(F.array(*[F.struct(F.lit(c).alias("input"), F.col(c).cast("string").alias("value"))
+                                             for c in CATEGORICAL])))
     none = F.lit(None).cast("double")
-    entries = [F.struct(F.lit(c).alias("input"), F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"),
-                        F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__median").alias("median"),
-                        F.col(f"{c}__stddev").alias("stddev"), F.lit(None).cast("bigint").alias("category_count"),
-                        F.col(f"{c}__nulls").cast("bigint").alias("null_count")) for c in NUMERIC]
-    entries += [F.struct(F.lit(c).alias("input"), none.alias("min"), none.alias("max"), none.alias("mean"),
-                         none.alias("median"), none.alias("stddev"),
-                         F.col(f"{c}__cats").cast("bigint").alias("category_count"),
-                         F.col(f"{c}__nulls").cast("bigint").alias("null_count")) for c in CATEGORICAL]
-    return stats.select(F.inline(F.array(*entries)))
+    categorical = stacked.groupBy("input").agg(
+        F.count_distinct("value").alias("category_count"), F.count_if(F.col("value").isNull()).alias("null_count"))
+    categorical = categorical.select("input", none.alias("min"), none.alias("max"), none.alias("mean"),
+                                     none.alias("median"), none.alias("stddev"),
+                                     F.col("category_count").cast("bigint").alias("category_count"),
+                                     F.col("null_count").cast("bigint").alias("null_count"))
+    return numeric.unionByName(categorical)
 
 
 def tip_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,24 @@ WHERE CAST(timezone('UTC', pickup_datetime) AS DATE) = DATE '2020-02-15'
 """
 
 
+def max_duration_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest for-hire trip of every pickup day, in elapsed seconds (days without one left out)."""
+    trips = read_table(spark, data_dir, "fhv_trips", ["pickup_datetime", "dropoff_datetime"])
+    return (trips.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
+            .agg(F.max(duration_seconds("pickup_datetime", "dropoff_datetime")).alias("max_duration_seconds"))
+            .filter(F.col("max_duration_seconds").isNotNull()))
+
+
+MAX_DURATION_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date,
+       max(epoch(dropoff_datetime)::BIGINT - epoch(pickup_datetime)::BIGINT) AS max_duration_seconds
+FROM fhv_trips GROUP BY 1 HAVING max_duration_seconds IS NOT NULL
+"""
+
+
 def longest_trip_days(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` pickup days whose longest trip is longest, in elapsed seconds."""
-    trips = read_table(spark, data_dir, "fhv_trips", ["pickup_datetime", "dropoff_datetime"])
-    per_day = (trips.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
-               .agg(F.max(duration_seconds("pickup_datetime", "dropoff_datetime")).alias("max_duration_seconds"))
-               .filter(F.col("max_duration_seconds").isNotNull()))
+    per_day = max_duration_by_day(spark, data_dir)
     return top_k(per_day, [F.col("max_duration_seconds").desc(), F.col("pickup_date").asc()], k)
 
 

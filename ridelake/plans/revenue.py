@@ -196,3 +196,21 @@ SELECT j.hour, green_amount, green_number_records, yellow_amount, yellow_number_
        z.borough, z.zone, z.service_zone
 FROM j JOIN zones z ON j.zone = z.locationid
 """
+
+
+def hourly_green_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly green revenue per pickup zone from 2020 on, with columns hour, zone, revenue, count.
+
+    The same report as the green half of ``hourly_zone_revenue`` in the layout of
+    the map-and-reduce job: partial aggregation on each task does the reducer's work.
+    """
+    trips = read_table(spark, data_dir, "green_trips", ["lpep_pickup_datetime", "PULocationID", "total_amount"])
+    out = hourly_revenue(trips, "lpep_pickup_datetime", amount_alias="revenue", count_alias="count")
+    return out.withColumn("count", F.col("count").cast("int"))
+
+
+HOURLY_GREEN_REVENUE_SQL = """
+SELECT date_trunc('hour', timezone('UTC', lpep_pickup_datetime)) AS hour, PULocationID AS zone,
+       sum(total_amount) AS revenue, CAST(count(*) AS INTEGER) AS count
+FROM green_trips WHERE lpep_pickup_datetime >= TIMESTAMPTZ '2020-01-01 00:00:00+00' GROUP BY 1, 2
+"""

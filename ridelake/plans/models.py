@@ -329,7 +329,7 @@ SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
        CAST(sum(improvement_surcharge) AS DECIMAL(18,3)) AS revenue_monthly_improvement_surcharge,
        CAST(sum(total_amount) AS DECIMAL(18,3)) AS revenue_monthly_total_amount,
        count(*) AS total_monthly_trips,
-       CAST(sum(CAST(passenger_count AS DECIMAL(38,0))) AS DOUBLE) / count(passenger_count)
+       CAST(sum(CAST(passenger_count AS BIGINT)) AS DOUBLE) / count(passenger_count)
          AS avg_monthly_passenger_count,
        CAST(sum(CAST(trip_distance AS DECIMAL(38,3))) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
 FROM fct GROUP BY 1, 2, 3"""

@@ -29,10 +29,10 @@ def trips_union(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
 
 def exact_mean(col: str, scale: int = 3) -> F.Column:
-    """Mean of the non-null values from an exact decimal sum, so it does not depend on the
-    order in which partitions are combined."""
-    total = F.sum(F.col(col).cast(f"decimal(38,{scale})")).cast("double")
-    return total / F.count(col)
+    """Mean of the non-null values from an exact sum (64-bit integers for whole numbers,
+    decimals otherwise), so it does not depend on the order partitions are combined in."""
+    exact = F.col(col).cast("bigint") if scale == 0 else F.col(col).cast(f"decimal(38,{scale})")
+    return F.sum(exact).cast("double") / F.count(col)
 
 
 def monthly_revenue(trips: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ SELECT PULocationID AS revenue_zone,
        sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
        sum(total_amount) AS revenue_monthly_total_amount,
        sum(congestion_surcharge) AS revenue_monthly_congestion_surcharge,
-       CAST(sum(CAST(passenger_count AS DECIMAL(38,0))) AS DOUBLE) / count(passenger_count)
+       CAST(sum(CAST(passenger_count AS BIGINT)) AS DOUBLE) / count(passenger_count)
          AS avg_monthly_passenger_count,
        CAST(sum(CAST(trip_distance AS DECIMAL(38,3))) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
 FROM trips GROUP BY 1, 2, 3

@@ -219,3 +219,26 @@ def test_upsert_window_counts_survive_restart(spark, tmp_dir):
     run()
     run()
     assert {r.window_start.minute: r["count"] for r in out.read(spark).collect()} == {0: 4, 1: 1}
+
+
+def test_stream_join_finds_pairs_across_batches(spark, tmp_dir):
+    src = f"{tmp_dir}/src"
+    m = dt.timedelta(minutes=1)
+    batches = [
+        [msg("rides_json", 40, _ride(1, T0), T0, 0, 0),
+         msg("pickup_locations", 41, _pickup(41, T0), T0, 1, 0)],
+        [msg("pickup_locations", 40, _pickup(40, T0 + 2 * m), T0 + 15 * m, 1, 1),
+         msg("rides_json", 41, _ride(2, T0 + 5 * m), T0 + 19 * m, 0, 1)],
+        [msg("rides_json", 42, _ride(3, T0 + 60 * m), T0 + 60 * m, 0, 2)],
+        [msg("pickup_locations", 40, _pickup(40, T0 + 3 * m), T0 + 10 * m, 1, 2)],  # 50 minutes behind: may be dropped
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(src)
+    rides = jobs.rides_by_dropoff(read_topic_stream(spark, src, "rides_json", max_files_per_trigger=1))
+    pickups = jobs.pickups_by_zone(read_topic_stream(spark, src, "pickup_locations", max_files_per_trigger=1))
+    drain(start_query(jobs.dropoff_pickup_pairs(rides, pickups), f"{tmp_dir}/ck", fmt="parquet",
+                      path=f"{tmp_dir}/out", available_now=True))
+    got = sorted((r.key, r.VendorID, r.pickupTime) for r in spark.read.parquet(f"{tmp_dir}/out").collect())
+    must = [("40", "1", T0 + 2 * m), ("41", "2", T0)]
+    assert all(p in got for p in must)
+    assert set(got) <= set(must + [("40", "1", T0 + 3 * m)])

@@ -6,6 +6,8 @@ is written only where a model is materialized.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ridelake.operators.relational import (
 from ridelake.operators.tables import incremental_rows, merge_upsert, path_exists
 from ridelake.plans.revenue import exact_mean
 from ridelake.schemas import FCT_TRIPS, MONEY, VENDOR_NAMES, ZONES
-from ridelake.session import prepare, scratch_path
+from ridelake.session import named_path, prepare, scratch_path
 from ridelake.sources.csv import load_seed
 from ridelake.sources.tables import read_table, table_path
 
@@ -186,9 +188,15 @@ def write_fct_trips(fact: DataFrame, path: str) -> DataFrame:
     return fact.sparkSession.read.parquet(path)
 
 
+def _table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable location of a model table built from ``data_dir``; each run replaces it."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return named_path(spark, "tables", f"{name}_{key}")
+
+
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip fact table (first, full run), written under its enforced contract."""
-    return write_fct_trips(build_fct_trips(spark, data_dir), scratch_path(spark, "fct_trips"))
+    return write_fct_trips(build_fct_trips(spark, data_dir), _table_path(spark, "fct_trips", data_dir))
 
 
 def run_fct_trips_incremental(spark: SparkSession, source_fact: DataFrame, table_path: str,
@@ -220,7 +228,7 @@ def dim_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue report per pickup zone name and service; the report table is replaced."""
     report = monthly_zone_revenue_model(build_fct_trips(spark, data_dir))
-    path = scratch_path(spark, "monthly_zone_revenue")
+    path = _table_path(spark, "monthly_zone_revenue", data_dir)
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,7 +19,7 @@ from ridelake.schemas import GREEN_RAW
 from ridelake.session import scratch_path, ship_package
 from ridelake.sources.messages import read_topic, read_topic_stream
 from ridelake.streaming.codecs import (
-    branch_by_amount, decode_all_strings, decode_delimited, decode_ride_events, ride_event_columns,
+    branch_by_amount, decode_all_strings, decode_delimited, decode_ride_events, encode_json, ride_event_columns,
     split_ride_events, value_text,
 )
 from ridelake.streaming.messages import DELIMITED_RIDES_CTE, RIDE_EVENTS_CTE
@@ -50,10 +50,21 @@ def windowed_counts(events: DataFrame, time_col: str, keys: list[str], size: str
 
 
 def _run_upsert(stream: DataFrame, keys: list[str], label: str, spark: SparkSession,
-                available_now: bool = True, processing_time: str | None = None) -> DataFrame:
+                available_now: bool = True, processing_time: str | None = None,
+                topic_key: str | None = None) -> DataFrame:
+    """Run an update-mode aggregate into a keyed table; with ``topic_key`` each batch's
+    updates are also published as keyed JSON messages to a topic folder."""
     base = scratch_path(spark, label)
     table = UpsertTable(f"{base}/table", keys)
-    drain(start_query(stream, f"{base}/checkpoint", output_mode="update", foreach_batch=table.write_batch,
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+        if topic_key:
+            msgs = encode_json(batch, [F.col(c) for c in batch.columns], label, F.col(topic_key))
+            (msgs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/topic"))
+
+    drain(start_query(stream, f"{base}/checkpoint", output_mode="update", foreach_batch=write,
                       available_now=available_now, processing_time=processing_time))
     return table.read(spark)
 
@@ -91,7 +102,7 @@ def tumbling_count_grace(spark: SparkSession, data_dir: str, size: str = "10 sec
     msgs = read_topic_stream(spark, _messages(data_dir), "rides_json")
     keyed = msgs.select(F.col("key").cast("string").alias("key"), "timestamp")
     counts = windowed_counts(keyed, "timestamp", ["key"], size, watermark=grace)
-    out = _run_upsert(counts, ["key", "window_start"], "tumbling_count_grace", spark)
+    out = _run_upsert(counts, ["key", "window_start"], "tumbling_count_grace", spark, topic_key="key")
     return out.select("key", "window_start", "window_end", "count")
 
 

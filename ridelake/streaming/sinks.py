@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.tables import path_exists
@@ -54,6 +55,15 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """Rows a sink stored so far; with a known schema, an empty or missing table reads as no rows."""
+    if schema is None:
+        return spark.read.parquet(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class UpsertTable:
     """A table keyed by ``keys`` that a streaming query updates batch by batch.
 
@@ -65,15 +75,17 @@ class UpsertTable:
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path
         self.keys = list(keys)
+        self.schema: T.StructType | None = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stamped = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        self.schema = stamped.schema
+        (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row per key."""
-        rows = spark.read.parquet(self.path)
+        rows = _stored(spark, self.path, self.schema)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
@@ -91,12 +103,14 @@ class DedupAppendTable:
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path
         self.keys = list(keys)
+        self.schema: T.StructType | None = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(self.keys)
+        self.schema = fresh.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")).schema
         if path_exists(spark, self.path):
-            earlier = spark.read.parquet(self.path).filter(F.col(BATCH_COLUMN) != batch_id)
+            earlier = _stored(spark, self.path, self.schema).filter(F.col(BATCH_COLUMN) != batch_id)
             earlier = earlier.filter(self._offset_ranges(fresh)).select(*self.keys)
             fresh = fresh.join(earlier, self.keys, "left_anti")
         (fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
@@ -120,7 +134,7 @@ class DedupAppendTable:
         return cond
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return _stored(spark, self.path, self.schema)
 
 
 def run_side_by_side(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:

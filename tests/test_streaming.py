@@ -242,3 +242,14 @@ def test_stream_join_finds_pairs_across_batches(spark, tmp_dir):
     must = [("40", "1", T0 + 2 * m), ("41", "2", T0)]
     assert all(p in got for p in must)
     assert set(got) <= set(must + [("40", "1", T0 + 3 * m)])
+
+
+def test_sinks_start_from_an_empty_batch(spark, tmp_dir):
+    table = DedupAppendTable(f"{tmp_dir}/t", ["topic", "partition", "offset"])
+    empty = spark.createDataFrame([], "topic string, partition int, offset bigint, v int")
+    table.write_batch(empty, 0)
+    table.write_batch(spark.createDataFrame([("a", 0, 1, 5), ("a", 0, 1, 5)], empty.schema), 1)
+    assert [tuple(r)[:4] for r in table.read(spark).collect()] == [("a", 0, 1, 5)]
+    upsert = jobs.UpsertTable(f"{tmp_dir}/u", ["k"])
+    upsert.write_batch(spark.createDataFrame([], "k int, n bigint"), 0)
+    assert upsert.read(spark).count() == 0

@@ -91,9 +91,15 @@ class ContractError(ValueError):
     """A table's columns or types differ from its declared contract."""
 
 
-def enforce_contract(df: DataFrame, declared: T.StructType) -> DataFrame:
-    """Refuse (raise) a table whose column names or types differ from ``declared``."""
+def enforce_contract(df: DataFrame, declared: T.StructType, allow_new_columns: bool = False) -> DataFrame:
+    """Refuse (raise) a table whose column names or types differ from ``declared``.
+
+    With ``allow_new_columns`` undeclared extra columns pass (they are appended to
+    the table); declared columns must still be present with their types.
+    """
     problems = contract_problems(df.schema, declared)
+    if allow_new_columns:
+        problems = [p for p in problems if not p.startswith("undeclared column")]
     if problems:
         raise ContractError("; ".join(problems))
     return df

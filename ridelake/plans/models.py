@@ -200,13 +200,15 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_fct_trips_incremental(spark: SparkSession, source_fact: DataFrame, table_path: str,
-                              lookback_seconds: int = 0) -> DataFrame:
+                              lookback_seconds: int = 0, append_new_columns: bool = True) -> DataFrame:
     """One incremental run: upsert by trip_id the rows picked up after the table's latest pickup.
 
-    An absent or empty table is a first run.  New source columns are appended to
-    the table schema.  Rerunning with the same source adds nothing.
+    An absent or empty table is a first run.  The declared columns must be present
+    with their types; new source columns are appended to the table schema (older
+    rows read them as null) unless ``append_new_columns`` is False.  Rerunning
+    with the same source adds nothing.
     """
-    enforce_contract(source_fact, FCT_TRIPS)
+    enforce_contract(source_fact, FCT_TRIPS, allow_new_columns=append_new_columns)
     target = spark.read.parquet(table_path) if path_exists(spark, table_path) else None
     candidates = incremental_rows(source_fact, target, "pickup_datetime", lookback_seconds)
     staging = f"{table_path}__staging/{scratch_path(spark, 'stage').rsplit('/', 1)[-1]}"

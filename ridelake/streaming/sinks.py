@@ -154,3 +154,13 @@ def run_side_by_side(spark: SparkSession, queries: list[StreamingQuery], timeout
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelake.schemas import MESSAGE
 from ridelake.sources.messages import read_topic_stream
 from ridelake.streaming import codecs, jobs
-from ridelake.streaming.sinks import DedupAppendTable, drain, start_query
+from ridelake.streaming.sinks import DedupAppendTable, drain, rows_dropped_by_watermark, start_query
 
 T0 = dt.datetime(2020, 1, 6, 0, 0, 0)
 
@@ -89,12 +89,15 @@ def test_watermark_drops_late_rows_between_batches(spark, tmp_dir):
         keyed = stream.select(F.col("key").cast("string").alias("key"), "timestamp")
         counts = jobs.windowed_counts(keyed, "timestamp", ["key"], "10 seconds", watermark=watermark)
         out = jobs.UpsertTable(f"{tmp_dir}/{name}", ["key", "window_start"])
-        drain(start_query(counts, f"{tmp_dir}/{name}_ck", output_mode="update", foreach_batch=out.write_batch,
-                          available_now=True))
+        query = drain(start_query(counts, f"{tmp_dir}/{name}_ck", output_mode="update",
+                                  foreach_batch=out.write_batch, available_now=True))
+        dropped[name] = rows_dropped_by_watermark(query)
         return {r.window_start.second: r["count"] for r in out.read(spark).collect()}
 
+    dropped = {}
     assert run("5 seconds", "wm") == {0: 2, 30: 3}
     assert run(None, "nowm") == {0: 3, 30: 3}
+    assert dropped == {"wm": 1, "nowm": 0}
 
 
 def test_branch_threshold_and_bad_amounts(spark):

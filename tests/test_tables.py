@@ -108,3 +108,24 @@ def test_csv_to_parquet_refuses_empty_file(spark, tmp_dir):
     assert out.count() == 2
     assert {(r.year, r.month) for r in out.select("year", "month").collect()} == {(2019, 1)}
     assert out.filter(F.col("congestion_surcharge").isNull()).count() == 2
+
+
+def test_incremental_fact_runs_add_only_newer_trips(spark, tiny, tmp_dir):
+    from ridelake.plans import models
+
+    full = models.build_fct_trips(spark, tiny)
+    cut = "2020-07-01 00:00:00"
+    first = full.filter(F.col("pickup_datetime") < F.lit(cut).cast("timestamp"))
+    table = f"{tmp_dir}/fact"
+    models.run_fct_trips_incremental(spark, first, table)
+    n_first = spark.read.parquet(table).count()
+    latest = first.agg(F.max("pickup_datetime")).first()[0]
+    newer = full.filter(F.col("pickup_datetime") > F.lit(latest)).count()
+    after = models.run_fct_trips_incremental(spark, full, table).count()
+    assert after == n_first + newer
+    assert models.run_fct_trips_incremental(spark, full, table).count() == after
+    with_note = full.withColumn("note", F.lit("made up for the test"))
+    grown = models.run_fct_trips_incremental(spark, with_note, table)
+    assert "note" in grown.columns and grown.count() == after
+    with pytest.raises(Exception):
+        models.run_fct_trips_incremental(spark, full.drop("ehail_fee"), table)

@@ -51,10 +51,15 @@ def windowed_counts(events: DataFrame, time_col: str, keys: list[str], size: str
 
 def _run_upsert(stream: DataFrame, keys: list[str], label: str, spark: SparkSession,
                 available_now: bool = True, processing_time: str | None = None,
-                topic_key: str | None = None) -> DataFrame:
+                topic_key: str | None = None, base: str | None = None) -> DataFrame:
     """Run an update-mode aggregate into a keyed table; with ``topic_key`` each batch's
-    updates are also published as keyed JSON messages to a topic folder."""
-    base = scratch_path(spark, label)
+    updates are also published as keyed JSON messages to a topic folder.
+
+    ``base`` holds the table, the topic and the checkpoint; pass the same folder
+    again to resume after a stop.  Without ``available_now`` the call returns only
+    when the query stops.
+    """
+    base = base or scratch_path(spark, label)
     table = UpsertTable(f"{base}/table", keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -84,16 +89,17 @@ def zone_revenue_windows(events: DataFrame, size: str = "1 hour", watermark: str
 
 
 def stream_zone_revenue_hourly(spark: SparkSession, data_dir: str, watermark: str | None = "5 seconds",
-                               checkpoint_interval: str = "10 seconds", available_now: bool = True) -> DataFrame:
+                               checkpoint_interval: str = "10 seconds", available_now: bool = True,
+                               base: str | None = None) -> DataFrame:
     """Hourly trips and revenue per pickup zone from ride events, upserted by (window_start, zone).
 
-    Runs on ``checkpoint_interval`` triggers when not draining; restarts resume
-    from the checkpoint without counting a batch twice.
+    Runs on ``checkpoint_interval`` triggers when not draining; a restart with the
+    same ``base`` folder resumes from its checkpoint without counting a batch twice.
     """
     events = decode_ride_events(read_topic_stream(spark, _messages(data_dir), "rides"))
     report = zone_revenue_windows(events, watermark=watermark)
     return _run_upsert(report, ["window_start", "PULocationID"], "stream_zone_revenue_hourly", spark,
-                       available_now, checkpoint_interval)
+                       available_now, checkpoint_interval, base=base)
 
 
 def tumbling_count_grace(spark: SparkSession, data_dir: str, size: str = "10 seconds",

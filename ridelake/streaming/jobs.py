@@ -162,21 +162,37 @@ CHANGELOG_SCHEMA = "key string, offset bigint, count bigint"
 CHANGELOG_BUCKET = 1 << 16
 
 
-def count_changelog(messages: DataFrame, bucket: int = CHANGELOG_BUCKET) -> DataFrame:
+#: Counts generated per task when one record was delivered many times.
+CHANGELOG_CHUNK = 1 << 16
+
+
+def count_changelog(messages: DataFrame, bucket: int = CHANGELOG_BUCKET, chunk: int = CHANGELOG_CHUNK) -> DataFrame:
     """Running count per message key after every record, in offset order (batch form).
 
-    A key's records are cut into offset buckets: each bucket is ranked in its own
-    task and offset by the counts of the key's earlier buckets, so a key holding
-    a large share of the records is spread over many tasks.
+    Copies of one record are first counted map-side, so a record delivered a
+    huge number of times is one row until the end.  A key's records are cut into
+    offset buckets: each bucket is ranked in its own task and offset by the counts
+    of the key's earlier buckets, so a key holding a large share of the records
+    is spread over many tasks.  The output rows of a repeated record are generated
+    in chunks of ``chunk`` counts spread over the tasks.
     """
-    rows = messages.select(F.col("key").cast("string").alias("key"), "offset",
-                           F.floor(F.col("offset") / bucket).alias("_bucket"))
-    sizes = rows.groupBy("key", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    records = (messages.select(F.col("key").cast("string").alias("key"), "offset")
+               .groupBy("key", "offset").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_bucket", F.floor(F.col("offset") / bucket)))
+    sizes = records.groupBy("key", "_bucket").agg(F.sum("_n").alias("_size"))
     earlier = Window.partitionBy("key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("key", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    local = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("key", "_bucket").orderBy("offset")))
-    joined = local.join(bases, [local["key"].eqNullSafe(bases["key"]), local["_bucket"] == bases["_bucket"]])
-    return joined.select(local["key"], "offset", (F.col("_base") + F.col("_rank")).cast("bigint").alias("count"))
+    bases = sizes.select(F.col("key").alias("_key"), F.col("_bucket").alias("_b"),
+                         F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_base"))
+    before = Window.partitionBy("key", "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = records.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    placed = ranked.join(bases, ranked["key"].eqNullSafe(bases["_key"]) & (ranked["_bucket"] == bases["_b"]))
+    start = F.col("_base") + F.col("_before")
+    pieces = placed.select("key", "offset", start.alias("_start"), "_n",
+                           F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))).alias("_c"))
+    spread = pieces.repartition("key", "offset", "_c")
+    lo = F.col("_start") + F.col("_c") * chunk + 1
+    hi = F.col("_start") + F.least((F.col("_c") + 1) * chunk, F.col("_n"))
+    return spread.select("key", "offset", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("count"))
 
 
 def _changelog_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

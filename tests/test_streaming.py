@@ -256,3 +256,11 @@ def test_sinks_start_from_an_empty_batch(spark, tmp_dir):
     upsert = jobs.UpsertTable(f"{tmp_dir}/u", ["k"])
     upsert.write_batch(spark.createDataFrame([], "k int, n bigint"), 0)
     assert upsert.read(spark).count() == 0
+
+
+def test_changelog_with_many_copies_of_one_record(spark):
+    rows = [msg("rides_json", 9, "{}", T0, 0, 5)] * 50 + [msg("rides_json", 9, "{}", T0, 0, o) for o in (1, 7, 8)]
+    df = spark.createDataFrame(rows, MESSAGE)
+    got = sorted(tuple(r) for r in jobs.count_changelog(df, bucket=4, chunk=7).collect())
+    want = sorted([("9", 1, 1)] + [("9", 5, c) for c in range(2, 52)] + [("9", 7, 52), ("9", 8, 53)])
+    assert got == want

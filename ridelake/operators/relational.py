@@ -94,3 +94,18 @@ def join_zone_names(df: DataFrame, zones: DataFrame, id_col: str, prefix: str,
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; Spark plans this as a bounded top-k, not a full sort."""
     return df.orderBy(*order).limit(k)
+
+
+def replicate_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16) -> DataFrame:
+    """Each row repeated ``count_col`` times (the column is dropped).
+
+    Counts are cut into chunks of at most ``chunk`` copies that are spread over
+    the tasks before they are expanded, so a row standing for a huge number of
+    copies is not expanded in a single task.
+    """
+    cols = [c for c in df.columns if c != count_col]
+    pieces = df.select(*cols, F.col(count_col).alias("_n"),
+                       F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk))).alias("_c"))
+    size = F.least(F.col("_n") - F.col("_c") * chunk, F.lit(chunk))
+    spread = pieces.repartition(*cols, "_c")
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_copy")).drop("_copy")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ridelake.operators.relational import replicate_rows
 from ridelake.schemas import GREEN_RAW
 from ridelake.session import scratch_path, ship_package
 from ridelake.sources.messages import read_topic, read_topic_stream
@@ -366,11 +367,13 @@ def late_rows(events: DataFrame, time_col: str, order_cols: list[str], delays_se
     bucket, each bucket carries the maximum of the earlier buckets of its group
     (a day of minutes by default), and each group the maximum of the earlier
     groups.  Only the per-group summary, one row per group, is ordered in a
-    single task.  Returns one row per (delay, late row) with the watermark it fell
-    behind.
+    single task.  Identical rows share one verdict, so copies are counted
+    map-side first and expanded again at the end.  Returns one row per (delay,
+    late row) with the watermark it fell behind.
     """
     bucket = F.floor(F.unix_seconds(F.col(order_cols[0])) / bucket_seconds)
-    rows = events.withColumn("_b", bucket).withColumn("_g", F.floor(F.col("_b") / buckets_per_group))
+    distinct = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = distinct.withColumn("_b", bucket).withColumn("_g", F.floor(F.col("_b") / buckets_per_group))
     per_bucket = rows.groupBy("_g", "_b").agg(F.max(time_col).alias("_bmax"))
     in_group = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_carry = per_bucket.withColumn("_cb", F.max("_bmax").over(in_group))
@@ -384,8 +387,9 @@ def late_rows(events: DataFrame, time_col: str, order_cols: list[str], delays_se
     delays = F.explode(F.array(*[F.lit(d) for d in delays_seconds])).alias("delay_seconds")
     out = seen.select(delays, "*")
     watermark = F.col("_max_before") - F.make_dt_interval(secs=F.col("delay_seconds"))
-    return (out.filter(F.col(time_col) < watermark)
-            .select("delay_seconds", *[c for c in events.columns], watermark.alias("watermark")))
+    late = (out.filter(F.col(time_col) < watermark)
+            .select("delay_seconds", *[c for c in events.columns], watermark.alias("watermark"), "_copies"))
+    return replicate_rows(late, "_copies")
 
 
 def watermark_late_rows(spark: SparkSession, data_dir: str, delays_seconds: tuple[int, ...] = (1, 5, 15)) -> DataFrame:

@@ -188,6 +188,8 @@ def test_late_rows_match_a_sequential_scan(spark):
         t = t + dt.timedelta(seconds=rng.randint(0, 40))
         event = t - dt.timedelta(seconds=rng.choice([0, 0, 2, 4, 8, 20, 3600]))
         rows.append((i, t, event))
+    rows += [rows[40]] * 3 + [rows[41]] * 2  # redelivered copies sit next to their original
+    rows.sort(key=lambda r: (r[1], r[0]))
     df = spark.createDataFrame(rows, "offset bigint, record_time timestamp, event_time timestamp")
     got = sorted((r.delay_seconds, r.offset) for r in jobs.late_rows(
         df, "event_time", ["record_time", "offset"], [1, 5, 15], bucket_seconds=60, buckets_per_group=7).collect())

@@ -102,3 +102,35 @@ def test_retrieval_matches_brute_force(spark):
         for rank, (_, pid) in enumerate(sorted(scored)[:3], start=1):
             want.append((qid, rank, pid))
     assert got == sorted(want)
+
+
+def test_tip_model_quality_bars(spark, sf):
+    rows = tips.training_rows(spark, sf)
+    n = rows.count()
+    trained = tips.tip_model_train(spark, sf).first()
+    assert trained.n_train + trained.n_eval == n
+    assert trained.eval_mae <= 0.8 * trained.baseline_mae
+    scored = tips.tip_model_predict(spark, sf)
+    assert scored.count() == n
+    mean_label = rows.agg(F.avg("tip_amount")).first()[0]
+    m = scored.agg(F.avg(F.abs(F.col("tip_amount") - F.col("predicted_tip_amount"))).alias("mae"),
+                   F.avg(F.abs(F.col("tip_amount") - F.lit(mean_label))).alias("base")).first()
+    assert m.mae <= 0.8 * m.base
+    explained = tips.explain(tips.load_or_train(spark, sf), rows, top_k=7).limit(200).collect()
+    for r in explained:
+        total = sum(a.attribution for a in r.top_feature_attributions)
+        gap = r.predicted_tip_amount - r.baseline_prediction_value
+        assert abs(total - gap) <= 1e-6 * max(1.0, abs(gap))
+
+
+def test_tuning_beats_the_mean(spark, sf):
+    table = tips.tip_model_tune(spark, sf).collect()
+    assert sorted(r.trial_id for r in table) == [1, 2, 3, 4, 5]
+    assert sum(r.is_optimal for r in table) == 1
+    assert all(0 <= r.l1_reg <= 20 and r.l2_reg in (0.0, 0.1, 1.0, 10.0) for r in table)
+    rows = tips.training_rows(spark, sf).withColumn("_eval", tips.is_holdout())
+    train_mean = rows.filter(~F.col("_eval")).agg(F.avg("tip_amount")).first()[0]
+    base_mse = rows.filter(F.col("_eval")).agg(F.avg((F.col("tip_amount") - F.lit(train_mean)) ** 2)).first()[0]
+    best = [r for r in table if r.is_optimal][0]
+    assert best.eval_loss <= base_mse
+    assert best.eval_loss == min(r.eval_loss for r in table)

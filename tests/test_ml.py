@@ -134,3 +134,25 @@ def test_tuning_beats_the_mean(spark, sf):
     best = [r for r in table if r.is_optimal][0]
     assert best.eval_loss <= base_mse
     assert best.eval_loss == min(r.eval_loss for r in table)
+
+
+def test_feature_info_against_sql(spark, sf):
+    from oracle import duck
+
+    got = {r.input: r for r in tips.tip_feature_info(spark, sf).collect()}
+    con = duck(sf)
+    base = ("FROM yellow_trips WHERE fare_amount IS NOT NULL AND fare_amount <> 0 AND tip_amount IS NOT NULL")
+    for c in tips.NUMERIC:
+        mn, mx, mean, sd, nulls, n = con.execute(
+            f"SELECT min({c}), max({c}), avg({c}), stddev_samp({c}), count(*) - count({c}), count({c}) {base}").fetchall()[0]
+        r = got[c]
+        assert (r.min, r.max, r.null_count) == (mn, mx, nulls)
+        assert abs(r.mean - mean) < 1e-9 * max(1, abs(mean)) and abs(r.stddev - sd) < 1e-6 * max(1, sd)
+        lo, hi = con.execute(
+            f"SELECT count(*) FILTER (WHERE {c} < {r.median}), count(*) FILTER (WHERE {c} <= {r.median}) {base}"
+        ).fetchall()[0]
+        middle = (n - 1) / 2
+        assert lo - 0.01 * n <= middle <= hi + 0.01 * n
+    for c in tips.CATEGORICAL:
+        cats, nulls = con.execute(f"SELECT count(DISTINCT {c}), count(*) - count({c}) {base}").fetchall()[0]
+        assert (got[c].category_count, got[c].null_count) == (cats, nulls)

@@ -108,7 +108,7 @@ t AS (
 rides AS (
   SELECT "partition", "offset", "timestamp", CAST(trunc(pu) AS INTEGER) AS PULocationID,
          CAST(trunc(dol) AS INTEGER) AS DOLocationID, dist AS trip_distance, amount AS total_amount,
-         timezone('UTC', epoch_ms(CAST(trunc(ms) AS BIGINT))) AS event_timestamp
+         epoch_ms(CAST(trunc(ms) AS BIGINT)) AS event_timestamp
   FROM t WHERE pu IS NOT NULL AND ms IS NOT NULL)"""
 
 DECODE_RIDE_EVENTS_SQL = f"""WITH {RIDE_EVENTS_CTE}

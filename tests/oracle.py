@@ -16,7 +16,8 @@ TABLES = ["yellow_trips", "green_trips", "fhv_trips", "zones", "payment_types",
 
 def duck(data_dir: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # The SQL must not depend on the session zone; ORACLE_TZ runs it under another one.
+    con.execute(f"SET TimeZone='{os.environ.get('ORACLE_TZ', 'UTC')}'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -3,6 +3,7 @@
     python -m ridelake.cli monthly-revenue --input_green G --input_yellow Y --output OUT [--files N]
     python -m ridelake.cli load-month --raw RAW --target T --work W --service yellow --year 2019 --month 1
     python -m ridelake.cli backfill --yellow Y --green G --lake L --start 2019-01 --end 2020-12
+    python -m ridelake.cli zone-revenue-stream --data DIR --base B [--drain]
 """
 
 from __future__ import annotations
@@ -34,11 +35,19 @@ def main(argv: list[str] | None = None) -> None:
     back.add_argument("--lake", required=True)
     back.add_argument("--start", required=True)
     back.add_argument("--end", required=True)
+    stream = sub.add_parser("zone-revenue-stream", help="hourly zone revenue from ride events, upserted")
+    stream.add_argument("--data", required=True, help="folder holding the ride_messages records")
+    stream.add_argument("--base", required=True, help="folder for the table and the checkpoint")
+    stream.add_argument("--drain", action="store_true", help="process what is there and stop")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"ridelake-{args.command}")
     if args.command == "monthly-revenue":
         revenue.run_monthly_revenue_job(spark, args.input_green, args.input_yellow, args.output, args.files)
+    elif args.command == "zone-revenue-stream":
+        from ridelake.streaming import jobs
+
+        jobs.stream_zone_revenue_hourly(spark, args.data, available_now=args.drain, base=args.base)
     elif args.command == "load-month":
         loads.load_month_job(spark, args.raw, args.target, args.service, args.year, args.month, args.work)
     else:

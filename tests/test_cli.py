@@ -15,3 +15,12 @@ def test_monthly_revenue_command(spark, tiny, tmp_dir):
     assert written.count() > 0
     assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) <= 2
     assert "revenue_monthly_total_amount" in written.columns
+
+
+def test_zone_revenue_stream_command_resumes(spark, sf, tmp_dir):
+    base = os.path.join(tmp_dir, "zone_revenue")
+    cli.main(["zone-revenue-stream", "--data", sf, "--base", base, "--drain"])
+    first = sorted(map(tuple, spark.read.parquet(f"{base}/table").drop("batch_id").collect()))
+    cli.main(["zone-revenue-stream", "--data", sf, "--base", base, "--drain"])
+    again = sorted(map(tuple, spark.read.parquet(f"{base}/table").drop("batch_id").collect()))
+    assert first and again == first

@@ -266,3 +266,14 @@ def test_changelog_with_many_copies_of_one_record(spark):
     got = sorted(tuple(r) for r in jobs.count_changelog(df, bucket=4, chunk=7).collect())
     want = sorted([("9", 1, 1)] + [("9", 5, c) for c in range(2, 52)] + [("9", 7, 52), ("9", 8, 53)])
     assert got == want
+
+
+def test_changelog_stream_matches_batch_on_lake_records(spark, sf, tmp_dir):
+    path = f"{sf}/ride_messages.parquet"
+    stream = read_topic_stream(spark, path, "rides_json")
+    drain(start_query(jobs.count_changelog_stream(stream), f"{tmp_dir}/ck", fmt="parquet",
+                      path=f"{tmp_dir}/out", available_now=True))
+    got = sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/out").collect()), key=str)
+    want = sorted(map(tuple, jobs.count_changelog(spark.read.parquet(path).filter("topic = 'rides_json'")).collect()),
+                  key=str)
+    assert got == want and len(got) > 0

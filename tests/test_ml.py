@@ -86,7 +86,7 @@ def test_retrieval_matches_brute_force(spark):
     questions.append((8, "q8", passages[0][2]))
     p = spark.createDataFrame(passages, "passage_id bigint, text string, embedding array<float>")
     q = spark.createDataFrame(questions, "question_id bigint, text string, embedding array<float>")
-    got = retrieval.top_k_passages(q, p.repartition(3), k=3, block=3).collect()
+    got = retrieval.top_k_passages(q, p.repartition(3), k=3, block_bytes=3 * (8 * 4 + 64)).collect()
     got = sorted((r.question_id, r.rank, r.passage_id) for r in got)
     want = []
     for qid, _, qv in questions:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.stats import exact_median
 from ridelake.operators.tables import path_exists
-from ridelake.session import named_path
+from ridelake.session import named_path, scratch_path
 from ridelake.sources.tables import read_table
 
 NUMERIC = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount"]
@@ -209,7 +209,8 @@ def regression_metrics(scored: DataFrame, label: str, pred: str) -> DataFrame:
     row = scored.agg(F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"), F.avg(log_gap * log_gap).alias("msle"),
                      F.sum(e * e).alias("sse"), F.var_pop(label).alias("var_label"),
                      F.var_pop(e).alias("var_err"), F.count(F.lit(1)).alias("n")).first()
-    median_abs = exact_median(scored.select(F.abs(e).alias("abs_err")), "abs_err")
+    median_abs = exact_median(scored.select(F.abs(e).alias("abs_err")), "abs_err",
+                              stage_path=scratch_path(scored.sparkSession, "abs_errors"))
     r2 = 1 - row["sse"] / (row["var_label"] * row["n"]) if row["n"] and row["var_label"] else None
     ev = 1 - row["var_err"] / row["var_label"] if row["var_label"] else None
     return scored.sparkSession.createDataFrame(

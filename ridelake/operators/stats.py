@@ -42,9 +42,16 @@ def kth_smallest(values: DataFrame, k: int, col: str = "v", bins: int = SELECT_B
             below += row["n"]
 
 
-def exact_median(df: DataFrame, col: str) -> float | None:
-    """Median of the non-null values; the mean of the two middle values for an even count."""
+def exact_median(df: DataFrame, col: str, stage_path: str | None = None) -> float | None:
+    """Median of the non-null values; the mean of the two middle values for an even count.
+
+    With ``stage_path`` the single column is written there first, so the few
+    selection passes read a narrow stored table instead of recomputing ``df``.
+    """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    if stage_path:
+        values.write.mode("overwrite").parquet(stage_path)
+        values = df.sparkSession.read.parquet(stage_path)
     n = values.count()
     if n == 0:
         return None

@@ -173,6 +173,8 @@ def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys:
     dup = source.groupBy(*keys).count().filter("count > 1").limit(1).count()
     if dup:
         raise ValueError("merge_upsert: the source repeats a key")
+    if source.limit(1).count() == 0:
+        return
     if not path_exists(spark, target_path):
         writer = source.write.mode("overwrite")
         if partition_col:
@@ -189,7 +191,7 @@ def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys:
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.schema(merged.schema).parquet(staging_path)
     if partition_col:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(partition_col).parquet(target_path)

@@ -16,7 +16,7 @@ from ridelake.operators.quality import enforce_contract
 from ridelake.operators.relational import (
     dedup_keep_first, join_lookup_default, join_zone_names, small_side, union_with_defaults,
 )
-from ridelake.operators.tables import incremental_rows, merge_upsert, path_exists
+from ridelake.operators.tables import incremental_rows, merge_upsert, partition_values
 from ridelake.plans.revenue import exact_mean
 from ridelake.schemas import FCT_TRIPS, MONEY, VENDOR_NAMES, ZONES
 from ridelake.session import named_path, prepare, scratch_path
@@ -209,11 +209,26 @@ def run_fct_trips_incremental(spark: SparkSession, source_fact: DataFrame, table
     with the same source adds nothing.
     """
     enforce_contract(source_fact, FCT_TRIPS, allow_new_columns=append_new_columns)
-    target = spark.read.parquet(table_path) if path_exists(spark, table_path) else None
-    candidates = incremental_rows(source_fact, target, "pickup_datetime", lookback_seconds)
+    candidates = incremental_rows(source_fact, _latest_partition(spark, table_path), "pickup_datetime",
+                                  lookback_seconds)
+    staged = candidates.withColumn(FACT_PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
     staging = f"{table_path}__staging/{scratch_path(spark, 'stage').rsplit('/', 1)[-1]}"
-    merge_upsert(spark, candidates, table_path, ["trip_id"], staging)
-    return spark.read.option("mergeSchema", "true").parquet(table_path)
+    merge_upsert(spark, staged, table_path, ["trip_id"], staging, partition_col=FACT_PARTITION)
+    return spark.read.option("mergeSchema", "true").parquet(table_path).drop(FACT_PARTITION)
+
+
+#: Storage partition of the incremental fact table.  It follows from trip_id (which
+#: hashes the pickup time), so an upsert rewrites only the months its rows fall in.
+FACT_PARTITION = "pickup_month"
+
+
+def _latest_partition(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest month of the fact table (enough to find its latest pickup), or None."""
+    months = [m for m in partition_values(spark, table_path, FACT_PARTITION) if not m.startswith("__")]
+    if not months:
+        return None
+    table = spark.read.option("mergeSchema", "true").parquet(table_path)
+    return table.filter(F.col(FACT_PARTITION) == max(months))
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:

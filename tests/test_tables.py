@@ -121,11 +121,14 @@ def test_incremental_fact_runs_add_only_newer_trips(spark, tiny, tmp_dir):
     n_first = spark.read.parquet(table).count()
     latest = first.agg(F.max("pickup_datetime")).first()[0]
     newer = full.filter(F.col("pickup_datetime") > F.lit(latest)).count()
-    after = models.run_fct_trips_incremental(spark, full, table).count()
-    assert after == n_first + newer
-    assert models.run_fct_trips_incremental(spark, full, table).count() == after
+    # The new rows carry a column the table does not have yet; it is appended.
     with_note = full.withColumn("note", F.lit("made up for the test"))
     grown = models.run_fct_trips_incremental(spark, with_note, table)
-    assert "note" in grown.columns and grown.count() == after
+    after = grown.count()
+    assert after == n_first + newer and newer > 0
+    assert "note" in grown.columns
+    assert grown.filter(F.col("note").isNull()).count() == n_first
+    assert models.run_fct_trips_incremental(spark, full, table).count() == after
+    assert set(models.FCT_TRIPS.fieldNames()) <= set(grown.columns)
     with pytest.raises(Exception):
         models.run_fct_trips_incremental(spark, full.drop("ehail_fee"), table)

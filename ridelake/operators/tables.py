@@ -68,6 +68,15 @@ def write_parquet_sized(df: DataFrame, path: str, n_files: int | None = None, mo
     writer.parquet(path)
 
 
+def laid_out(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str] = (),
+             tiebreak: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on (partition, cluster, tiebreak) columns and sorted by
+    (partition, cluster) inside each task, ready for a partitioned write."""
+    keys = [*partition_cols, *cluster_cols, *tiebreak]
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*partition_cols, *cluster_cols)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       cluster_cols: Sequence[str] = (), tiebreak: Sequence[str] = (),
                       num_partitions: int | None = None, mode: str = "overwrite") -> None:
@@ -79,9 +88,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     cluster value is split across tasks by the tiebreak columns instead of landing
     in a single task.
     """
-    keys = [*partition_cols, *cluster_cols, *tiebreak]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*partition_cols, *cluster_cols)
+    laid = laid_out(df, partition_cols, cluster_cols, tiebreak, num_partitions)
     writer = laid.write.mode(mode).partitionBy(*partition_cols)
     if mode == "overwrite" and not path_exists(df.sparkSession, path):
         # A new table needs no per-partition staging and renames.

@@ -48,3 +48,40 @@ def test_zone_pairs_aggregate_before_joining(spark, sf):
     assert "TakeOrderedAndProject" in plan
     first_agg = plan.rfind("partial_count")
     assert first_agg > plan.rfind("BroadcastHashJoin")
+
+
+def test_no_pairwise_products(spark, sf):
+    from ridelake.ml import retrieval
+    from ridelake.sources.messages import read_topic
+    from ridelake.streaming import jobs
+
+    q = read_table(spark, sf, "kb_questions")
+    p = read_table(spark, sf, "kb_passages")
+    msgs = read_topic(spark, f"{sf}/ride_messages.parquet")
+    pairs = jobs.dropoff_pickup_pairs(jobs.rides_by_dropoff(msgs.filter("topic = 'rides_json'")),
+                                      jobs.pickups_by_zone(msgs.filter("topic = 'pickup_locations'")),
+                                      watermark=False)
+    for df in (retrieval.top_k_passages(q, p), pairs):
+        plan = plan_of(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "_bucket" in plan_of(pairs).split("Join")[1].split("\n")[0]
+
+
+def test_repeated_records_are_combined_before_shuffles(spark, sf):
+    from ridelake.operators.tables import first_load_wins
+    from ridelake.plans import loads
+    from ridelake.sources.messages import read_topic
+    from ridelake.streaming import jobs
+
+    changelog = plan_of(jobs.count_changelog(read_topic(spark, f"{sf}/ride_messages.parquet", "rides_json")))
+    assert "partial_count" in changelog
+    tagged = loads.tag_rows(read_table(spark, sf, "yellow_trips"), "yellow")
+    assert "partial_min" in plan_of(first_load_wins(tagged, "unique_row_id", "filename"))
+
+
+def test_lake_copies_are_range_partitioned(spark):
+    from ridelake.operators.tables import laid_out
+
+    df = spark.range(100).selectExpr("id % 3 AS day", "id AS v")
+    plan = plan_of(laid_out(df, ["day"], ["v"], tiebreak=["v"], num_partitions=4))
+    assert "rangepartitioning(day" in plan and "Sort [day" in plan

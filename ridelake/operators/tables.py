@@ -183,7 +183,7 @@ def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys:
     if source.limit(1).count() == 0:
         return
     if not path_exists(spark, target_path):
-        writer = source.write.mode("overwrite")
+        writer = source.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(target_path)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.relational import small_side, union_common_columns
-from ridelake.session import scratch_path
+from ridelake.session import named_path
 from ridelake.sources.tables import read_table
 
 #: Amount columns summed by the monthly revenue job, in report order.
@@ -64,11 +66,17 @@ def run_monthly_revenue_job(spark: SparkSession, input_green: str, input_yellow:
     return spark.read.parquet(output)
 
 
+def report_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable folder of a report built from ``data_dir``; each run replaces it."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return named_path(spark, "reports", f"{name}_{key}")
+
+
 def monthly_revenue_by_zone_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per pickup zone id and service over all raw trips, written as Parquet."""
     return run_monthly_revenue_job(spark, f"{data_dir}/green_trips.parquet",
                                    f"{data_dir}/yellow_trips.parquet",
-                                   scratch_path(spark, "monthly_revenue_by_zone_id"))
+                                   report_path(spark, "monthly_revenue_by_zone_id", data_dir))
 
 
 MONTHLY_REVENUE_BY_ZONE_ID_SQL = """
@@ -136,7 +144,7 @@ def _hourly_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
 
 def hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue per pickup zone for each service from 2020 on; one report folder per service."""
-    reports = _hourly_reports(spark, data_dir, scratch_path(spark, "hourly_zone_revenue"))
+    reports = _hourly_reports(spark, data_dir, report_path(spark, "hourly_zone_revenue", data_dir))
     return reports["green"].withColumn("service_type", F.lit("green")).unionByName(
         reports["yellow"].withColumn("service_type", F.lit("yellow"))
     ).select("service_type", "hour", "zone", "amount", "number_records")
@@ -170,7 +178,7 @@ def green_yellow_side_by_side(green: DataFrame, yellow: DataFrame, zones: DataFr
 
 def hourly_revenue_green_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green and yellow hourly revenue side by side per zone, with zone names; written as Parquet."""
-    out_dir = scratch_path(spark, "hourly_revenue_green_yellow")
+    out_dir = report_path(spark, "hourly_revenue_green_yellow", data_dir)
     reports = _hourly_reports(spark, data_dir, out_dir)
     joined = green_yellow_side_by_side(reports["green"], reports["yellow"],
                                        read_table(spark, data_dir, "zones"))

@@ -24,7 +24,7 @@ def split_buckets(rows: DataFrame, rows_per_block: int = BLOCK_ROWS) -> DataFram
     A bucket of up to ``rows_per_block`` rows is one cell.  A larger one is dealt into
     blocks by member, and each pair of blocks is a cell, so any two rows still meet while
     no task holds more than two blocks.  Buckets of one row are left out.  Adds ``cell``,
-    and ``side``: the row's block.
+    ``side``: the row's block, and ``across``: whether the cell is for rows of different blocks.
     """
     sizes = rows.groupBy("bucket").count().filter("count > 1")
     sized = rows.join(sizes.select(F.col("bucket").alias("_bucket"), F.ceil(F.col("count") / rows_per_block).alias("_blocks")),
@@ -35,7 +35,7 @@ def split_buckets(rows: DataFrame, rows_per_block: int = BLOCK_ROWS) -> DataFram
                       .otherwise(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
     sized = sized.withColumn("_other", other)
     cell = F.xxhash64("bucket", F.least("side", "_other"), F.greatest("side", "_other"))
-    return sized.withColumn("cell", cell).drop("_bucket", "_blocks", "_other")
+    return sized.withColumns({"cell": cell, "across": F.col("side") != F.col("_other")}).drop("_bucket", "_blocks", "_other")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from ridelake.sources.tables import read_table
 ORDERS, BUCKETS = (1, 2, 3), 1 << 16
 UNDETERMINED = "und"
 
+#: Bytes of text handled at once; every character takes about 60 bytes while it is scored.
+CHUNK_BYTES = 1 << 20
+
 
 @lru_cache(1)
 def _folding() -> np.ndarray:
@@ -63,7 +66,7 @@ def grams(chars: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in chunks(batches):
+    for batch in chunks(batches, CHUNK_BYTES):
         chars, begins = letters(*utf8(batch.column("text")))
         langs = batch.column("lang").dictionary_encode()
         names = langs.dictionary.to_pylist()
@@ -112,7 +115,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, table = shared.value
-        for batch in chunks(batches):
+        for batch in chunks(batches, CHUNK_BYTES):
             chars, begins = letters(*utf8(batch.column("text")))
             logs = np.zeros((len(chars), table.shape[1]), np.float32)
             for bucket in grams(chars, begins):

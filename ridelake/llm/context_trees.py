@@ -17,7 +17,7 @@ from ridelake.session import ship_package
 from ridelake.sources.tables import read_table
 
 #: Bytes of context at most.
-DEPTH = 5
+DEPTH = 6
 
 #: A context keeps its own estimate, and a word its place in the shared table, from one in so
 #: many of all seen on.  So each table has at most that many contexts of a length, or words.
@@ -164,8 +164,8 @@ def weighted_tree(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                                              ["node", "weighted", "zeros", "ones"])
 
     one = (parted.mapInArrow(sums, "node long, weighted double, zeros double, ones double").groupBy("node")
-           .agg(*[F.sum(c).alias(c) for c in ("weighted", "zeros", "ones")]).toPandas().sort_values("node"))
-    keys = one["node"].to_numpy(np.int64).view(np.uint64)
+           .agg(*[F.sum(c).alias(c) for c in ("weighted", "zeros", "ones")]).toArrow().sort_by("node"))
+    keys = one["node"].to_numpy().view(np.uint64)
     first = Level(keys, one["zeros"].to_numpy(), one["ones"].to_numpy(), (keys, one["weighted"].to_numpy()))
     nodes, at = np.unique(keys & np.uint64(255), return_inverse=True)
     root = Level(nodes, np.bincount(at, first.zeros, len(nodes)), np.bincount(at, first.ones, len(nodes)), (first.parents(), first.weighted))
@@ -183,10 +183,10 @@ def weighted_tree(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 above, often = level.keys, (level.zeros + level.ones) * CONTEXT_SHARE >= total
                 yield pa.RecordBatch.from_arrays([pa.array((level.keys[often] | np.uint64(depth << 56)).view(np.int64)), pa.array(p[often])], ["node", "p"])
 
-    deep = parted.mapInArrow(estimates, "node long, p double").toPandas()
-    all_keys = np.concatenate((root.keys, keys | np.uint64(1 << 56), deep["node"].to_numpy(np.int64).view(np.uint64)))
+    deep = parted.mapInArrow(estimates, "node long, p double").toArrow()
+    all_keys = np.concatenate((root.keys, keys | np.uint64(1 << 56), deep["node"].to_numpy().view(np.uint64)))
     order = np.argsort(all_keys)
-    return all_keys[order], np.concatenate((shortest, short, deep["p"].to_numpy(float)))[order]
+    return all_keys[order], np.concatenate((shortest, short, deep["p"].to_numpy()))[order]
 
 
 def log_probability(sequences: np.ndarray, keys: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -220,9 +220,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     known = counts.filter(f"kind = {_WORD}").select("key", "n")
     n_all, n_distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = known.filter(F.col("n") * WORD_SHARE >= n_all).toPandas().sort_values("key")
+    common = known.filter(F.col("n") * WORD_SHARE >= n_all).toArrow().sort_by("key")
     tree = weighted_tree(counts.filter(f"kind = {_BYTES}").select("key", "n"))
-    shared = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64), *tree))
+    shared = spark.sparkContext.broadcast((common["key"].to_numpy(), common["n"].to_numpy(), *tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, n, keys, p = shared.value

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +91,12 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     ship_package(labelled.sparkSession)
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
     counts = (rows.mapInArrow(_count, "lang string, bucket long, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    langs = sorted(counts["lang"].unique())
+              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    langs = sorted(counts["lang"].unique().to_pylist())
     table = np.full((BUCKETS, max(len(langs), 1)), 0.5)
     for i, lang in enumerate(langs):
-        own = counts[counts["lang"] == lang]
-        table[own["bucket"].to_numpy(np.int64), i] += own["n"].to_numpy()
+        own = counts.filter(pc.equal(counts["lang"], lang))
+        table[own["bucket"].to_numpy(), i] += own["n"].to_numpy()
     logs = np.log(table / table.sum(axis=0)).astype(np.float32)
     return langs, np.vstack((logs, np.zeros_like(logs[:1])))
 

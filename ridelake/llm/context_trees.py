@@ -17,14 +17,14 @@ from ridelake.session import ship_package
 from ridelake.sources.tables import read_table
 
 #: Bytes of context at most.
-DEPTH = 6
+DEPTH = 5
 
 #: A context keeps its own estimate, and a word its place in the shared table, from one in so
 #: many of all seen on.  So each table has at most that many contexts of a length, or words.
 CONTEXT_SHARE, WORD_SHARE = 1 << 19, 1 << 21
 
 #: Distinct byte sequences a task gathers before it hands their counts on.
-HELD = 1 << 21
+HELD = 1 << 20
 
 _WORD, _BYTES = 0, 1
 

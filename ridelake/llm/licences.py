@@ -119,11 +119,13 @@ def examples(seed: int = 0, copies: int = 30) -> tuple[list[str], list[str]]:
 def train(docs: DataFrame) -> Classifier:
     """A classifier that knows the notices, and the corpus's own prose from a sample of ``SAMPLE_ROWS`` lines.
 
-    The sample takes the lines with the lowest hash, so it is the same on every run.
+    All lines are dealt into that many groups by hash, and the lowest hash of each is taken,
+    so the sample is the same on every run and no more than that reaches the driver.
     """
     lines = id_and_text(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    prose = (lines.filter(f"length(line) between 1 and {SAMPLE_CHARS}")
-             .orderBy(F.xxhash64("doc_id", "n", "line")).limit(SAMPLE_ROWS).collect())
+    hashed = lines.filter(f"length(line) between 1 and {SAMPLE_CHARS}").select("line", F.xxhash64("doc_id", "n", "line").alias("hash"))
+    lowest = hashed.groupBy(F.pmod("hash", F.lit(SAMPLE_ROWS))).agg(F.min("hash").alias("hash")).collect()
+    prose = hashed.filter(F.col("hash").isin([r.hash for r in lowest])).dropDuplicates(["hash"]).orderBy("hash").collect()
     templates = Templates()
     prose = [r.line for r in prose if not any(templates.similarity(r.line, family) >= LEAST_SIMILARITY for family in NOTICES)]
     texts, labels = examples()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -40,10 +41,10 @@ class Run(NamedTuple):
 
 
 def fillings(largest: int, counts: dict[int, int], room: int, keep: int = 8) -> list[tuple[int, ...]]:
-    """The least wasteful sets of up to three lengths to put beside the largest, dominated ones left out.
+    """The least wasteful sets of lengths to put beside the largest, dominated ones left out.
 
     A filling is dominated if one of its pieces could give way to a larger one that is there
-    and fits, so the last piece of every filling is the largest that fits.
+    and fits, so from the third piece on every filling takes the largest that fits.
     """
     sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
     if not sizes:
@@ -57,6 +58,8 @@ def fillings(largest: int, counts: dict[int, int], room: int, keep: int = 8) ->
         return all(filling.count(s) + (s == largest) <= counts[s] for s in set(filling))
 
     def add(filling: tuple[int, ...]) -> None:
+        while (more := int(best[room - sum(filling)])) and enough((*filling, more)):
+            filling = (*filling, more)
         if enough(filling := tuple(sorted(filling, reverse=True))):
             found[filling] = room - sum(filling)
 
@@ -74,24 +77,57 @@ def fillings(largest: int, counts: dict[int, int], room: int, keep: int = 8) ->
     return sorted(found, key=lambda f: (found[f], len(f), f))[:keep] or [()]
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Put every piece, the longest first, where it leaves the least room; bins of equal content are handled together."""
+    rooms: list[int] = []
+    bins: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+
+    def put(pattern: tuple[int, ...], n: int) -> None:
+        if n:
+            room = capacity - sum(pattern)
+            if room not in bins:
+                insort(rooms, room)
+            bins.setdefault(room, []).append((pattern, n))
+
+    for size in sorted(counts, reverse=True):
+        n = counts[size]
+        while n:
+            at = bisect_left(rooms, size)
+            if at == len(rooms):
+                full, rest = divmod(n, capacity // size)
+                put((size,) * (capacity // size), full)
+                put((size,) * rest, min(rest, 1))
+                break
+            pattern, free = bins[rooms[at]].pop()
+            used = min(n, free)
+            if free > used:
+                bins[rooms[at]].append((pattern, free - used))
+            elif not bins[rooms[at]]:
+                del bins[rooms.pop(at)]
+            put((*pattern, size), used)
+            n -= used
+    return [group for groups in bins.values() for group in groups]
+
+
 def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``counts[length]`` pieces of each length: patterns of lengths, and how many bins use each.
 
     Bin completion: the largest piece left opens a bin, its undominated fillings are tried
     from the least waste on, and a branch ends once its waste rules out fewer bins than the
-    best packing so far.  A filling is used for as many bins at once as the counts allow, so
+    best packing so far, at first the best fit.  A filling is used for as many bins at once as the counts allow, so
     the work depends on the number of lengths, not on the number of pieces.
     """
     total = sum(s * n for s, n in counts.items())
-    bound, best, used = -(-total // capacity), None, None
+    bound, best = -(-total // capacity), best_fit(counts, capacity)
+    used = sum(n for _, n in best)
     left, packed, waste, bins, tried = dict(counts), [], 0, 0, 0
     choices: list[Iterator[tuple[int, ...]]] = []
     while True:
         largest = max((s for s, n in left.items() if n), default=0)
         if not largest:
-            if best is None or bins < used:
+            if bins < used:
                 best, used = list(packed), bins
-        elif best is None or waste <= (used - 1) * capacity - total:
+        elif waste <= (used - 1) * capacity - total:
             if len(choices) == len(packed):
                 choices.append(iter(fillings(largest, left, capacity - largest)))
             filling = next(choices[-1], None)
@@ -104,8 +140,8 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int =
                 waste, bins, tried = waste + n * (capacity - sum(pattern)), bins + n, tried + 1
                 continue
             choices.pop()
-        if used == bound or tried >= steps and best is not None or not packed:
-            return best or []
+        if used == bound or tried >= steps or not packed:
+            return best
         del choices[len(packed):]
         pattern, n = packed.pop()
         for s in pattern:

@@ -155,8 +155,10 @@ def near_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     named = stored(nodes.join(counts, "member", "left").join(found, "member", "left")
                    .select("label", "vector", F.coalesce("component", "member").alias("component_id"),
                            (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links")), "vectors")
+    has_id = F.col("vec_id").isNotNull()
     return (rows.join(named, ["label", "vector"], "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")))
+            .select("vec_id", F.when(has_id, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+                    F.when(has_id, F.coalesce("component_id", "vec_id")).alias("component_id")))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ features the solver uses the normal equations: one distributed pass over the row
 
 from __future__ import annotations
 
-import hashlib
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.stats import exact_median
-from ridelake.operators.tables import path_exists
+from ridelake.operators.tables import path_exists, source_stamp
 from ridelake.session import named_path, scratch_path
-from ridelake.sources.tables import read_table
+from ridelake.sources.tables import read_table, table_path
 
 NUMERIC = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount"]
 CATEGORICAL = ["PULocationID", "DOLocationID", "payment_type"]
@@ -45,12 +44,13 @@ def tip_features(yellow: DataFrame) -> DataFrame:
         F.col("tip_amount").cast("double").alias("tip_amount"))
 
 
-def _data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _data_key(spark: SparkSession, data_dir: str) -> str:
+    """Names features and models by the trips they come from, so new trips never meet old ones."""
+    return source_stamp(spark, table_path(data_dir, "yellow_trips"))
 
 
 def feature_table_path(spark: SparkSession, data_dir: str) -> str:
-    return named_path(spark, "tables", f"tip_features_{_data_key(data_dir)}")
+    return named_path(spark, "tables", f"tip_features_{_data_key(spark, data_dir)}")
 
 
 def tip_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,8 @@ def _metrics(scored: DataFrame, label: str, pred: str, train_mean: float) -> dic
             "baseline_mae": row["baseline_mae"], "baseline_mse": row["baseline_mse"]}
 
 
-def default_model_name(data_dir: str) -> str:
-    return f"tip_model_{_data_key(data_dir)}"
+def default_model_name(spark: SparkSession, data_dir: str) -> str:
+    return f"tip_model_{_data_key(spark, data_dir)}"
 
 
 def train_tip_model(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
@@ -136,7 +136,7 @@ def train_tip_model(spark: SparkSession, data_dir: str, name: str | None = None)
     rows = training_rows(spark, data_dir).withColumn("_eval", is_holdout())
     train, held = rows.filter(~F.col("_eval")).drop("_eval"), rows.filter(F.col("_eval")).drop("_eval")
     model = fit(train)
-    save_model(model, spark, name or default_model_name(data_dir))
+    save_model(model, spark, name or default_model_name(spark, data_dir))
     counts = rows.groupBy("_eval").count().collect()
     n_eval = sum(r["count"] for r in counts if r["_eval"])
     n_train = sum(r["count"] for r in counts if not r["_eval"])
@@ -152,7 +152,7 @@ def tip_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, data_dir: str, name: str | None = None) -> PipelineModel:
-    name = name or default_model_name(data_dir)
+    name = name or default_model_name(spark, data_dir)
     if not path_exists(spark, model_path(spark, name)):
         train_tip_model(spark, data_dir, name)
     return PipelineModel.load(model_path(spark, name))
@@ -318,7 +318,7 @@ def tune(rows: DataFrame, trials: int = 5, parallel: int = 2, seed: int = 7) ->
 def tip_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the tip regression's penalties over five trials, two at a time; store the best model."""
     table, best = tune(training_rows(spark, data_dir))
-    save_model(best, spark, f"{default_model_name(data_dir)}_tuned")
+    save_model(best, spark, f"{default_model_name(spark, data_dir)}_tuned")
     return table
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.operators.relational import small_side
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str], id_col: str | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence, model_na
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
                         id_col: str | None = None) -> DataFrame:
     """Child rows whose non-null ``column`` has no parent row: column_name, id, location value."""
-    keys = small_side(parent.select(F.col(parent_column).alias("_pk")).distinct())
+    keys = parent.select(F.col(parent_column).alias("_pk")).distinct()
     kids = child.filter(F.col(column).isNotNull())
     orphans = kids.join(keys, kids[column] == keys["_pk"], "left_anti")
     cols = [F.lit(column).alias("column_name")]

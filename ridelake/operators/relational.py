@@ -7,25 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup, in rows, that is sent whole to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and is remembered for the same
-    plan over the same files.  A larger side is returned unchanged, so the join
-    falls back to a shuffle join chosen by the optimizer.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
 
 def union_common_columns(frames: Mapping[str, DataFrame], tag_column: str = "service_type") -> DataFrame:
     """Bag union on the columns all inputs share (in the first input's order), tagged by key."""
@@ -77,7 +58,7 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def join_lookup_default(df: DataFrame, lookup: DataFrame, code_col: str, lookup_key: str,
                         label_col: str, out_label: str, null_code=0, missing_label: str = "Unknown") -> DataFrame:
     """Left lookup: a null code becomes ``null_code``; a code without a row gets ``missing_label``."""
-    lk = small_side(lookup.select(F.col(lookup_key).alias("_lk"), F.col(label_col).alias("_label")))
+    lk = lookup.select(F.col(lookup_key).alias("_lk"), F.col(label_col).alias("_label"))
     coded = df.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(null_code)))
     joined = coded.join(lk, coded[code_col] == lk["_lk"], "left")
     return joined.withColumn(out_label, F.coalesce(F.col("_label"), F.lit(missing_label))).drop("_lk", "_label")
@@ -86,8 +67,7 @@ def join_lookup_default(df: DataFrame, lookup: DataFrame, code_col: str, lookup_
 def join_zone_names(df: DataFrame, zones: DataFrame, id_col: str, prefix: str,
                     fields: Sequence[str] = ("borough", "zone")) -> DataFrame:
     """Left-join the zone lookup on ``id_col``, adding ``{prefix}_{field}`` columns."""
-    z = small_side(zones.select(F.col("locationid").alias(f"_{prefix}_id"),
-                                *[F.col(f).alias(f"{prefix}_{f}") for f in fields]))
+    z = zones.select(F.col("locationid").alias(f"_{prefix}_id"), *[F.col(f).alias(f"{prefix}_{f}") for f in fields])
     return df.join(z, df[id_col] == z[f"_{prefix}_id"], "left").drop(f"_{prefix}_id")
 
 

@@ -8,6 +8,7 @@ atomic across partitions, and each target needs a single writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -246,3 +247,14 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def source_stamp(spark: SparkSession, path: str) -> str:
+    """Changes whenever the files under ``path`` do; names what is derived from them."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    raw = f"{path}|{st.getLength()}|{st.getFileCount()}|{status.getModificationTime()}"
+    return hashlib.sha1(raw.encode()).hexdigest()[:16]

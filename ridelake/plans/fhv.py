@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.scalars import base_id, concat_label, duration_seconds
-from ridelake.operators.relational import small_side, top_k
+from ridelake.operators.relational import top_k
 from ridelake.sources.csv import external_table
 from ridelake.sources.tables import read_table, table_path
 
@@ -95,7 +95,7 @@ def zone_pair_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     lookups join a few thousand id pairs instead of every trip.
     """
     by_ids = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
-    z = small_side(zones.select("locationid", "zone"))
+    z = zones.select("locationid", "zone")
     pu = z.select(F.col("locationid").alias("pu_id"), F.col("zone").alias("pu_zone"))
     do = z.select(F.col("locationid").alias("do_id"), F.col("zone").alias("do_zone"))
     named = (by_ids.join(pu, by_ids["PULocationID"] == pu["pu_id"], "left")

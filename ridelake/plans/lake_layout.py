@@ -10,32 +10,21 @@ skip row groups for key filters.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.tables import is_done, mark_done, partition_stats, write_partitioned
+from ridelake.operators.tables import is_done, mark_done, partition_stats, source_stamp, write_partitioned
 from ridelake.session import named_path
 from ridelake.sources.tables import read_table, table_path
 
 
-def _source_stamp(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    raw = f"{path}|{st.getLength()}|{st.getFileCount()}|{status.getModificationTime()}"
-    return hashlib.sha1(raw.encode()).hexdigest()[:16]
-
-
 def day_partitioned_copy(spark: SparkSession, data_dir: str, table: str, day_of: str, day_col: str,
                          cluster_col: str, tiebreak: str) -> str:
     """Path of the copy of ``table`` partitioned by the UTC date of ``day_of`` and clustered
     by ``cluster_col``; written once per version of the source and reused after."""
     source = table_path(data_dir, table)
-    path = named_path(spark, "layouts", f"{table}_by_{day_col}_{cluster_col}", _source_stamp(spark, source))
+    path = named_path(spark, "layouts", f"{table}_by_{day_col}_{cluster_col}", source_stamp(spark, source))
     if not is_done(spark, path):
         rows = read_table(spark, data_dir, table).withColumn(day_col, F.to_date(day_of))
         write_partitioned(rows, path, [day_col], [cluster_col], [tiebreak])

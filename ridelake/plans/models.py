@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.scalars import code_to_label, duration_minutes, safe_cast, surrogate_key
 from ridelake.operators.quality import enforce_contract
 from ridelake.operators.relational import (
-    dedup_keep_first, join_lookup_default, join_zone_names, small_side, union_with_defaults,
+    dedup_keep_first, join_lookup_default, join_zone_names, union_with_defaults,
 )
 from ridelake.operators.tables import incremental_rows, merge_upsert, partition_values
 from ridelake.plans.revenue import exact_mean
@@ -119,9 +119,8 @@ def int_trips_model(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
 
 def fct_trips_model(int_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trip fact: zone names for both ends and the trip duration, in the 27-column contract order."""
-    z = small_side(zones)
-    with_pu = join_zone_names(int_trips, z, "pickup_location_id", "pickup")
-    with_do = join_zone_names(with_pu, z, "dropoff_location_id", "dropoff")
+    with_pu = join_zone_names(int_trips, zones, "pickup_location_id", "pickup")
+    with_do = join_zone_names(with_pu, zones, "dropoff_location_id", "dropoff")
     fact = with_do.withColumn("trip_duration_minutes",
                               duration_minutes("pickup_datetime", "dropoff_datetime"))
     return fact.select(*FCT_TRIPS.fieldNames())

@@ -7,9 +7,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.relational import small_side, union_common_columns
-from ridelake.session import named_path
-from ridelake.sources.tables import read_table
+from ridelake.operators.relational import union_common_columns
+from ridelake.session import named_path, prepare
+from ridelake.sources.tables import read_table, utc_timestamps
 
 #: Amount columns summed by the monthly revenue job, in report order.
 MONTHLY_SUM_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
@@ -56,8 +56,9 @@ def run_monthly_revenue_job(spark: SparkSession, input_green: str, input_yellow:
     ``n_files`` fixes the number of output files (no single-file default).  The
     report may also be written to a warehouse table through a connector format.
     """
-    green = spark.read.parquet(input_green)
-    yellow = spark.read.parquet(input_yellow)
+    prepare(spark)  # months are UTC months
+    green = utc_timestamps(spark.read.parquet(input_green))
+    yellow = utc_timestamps(spark.read.parquet(input_yellow))
     report = monthly_revenue(trips_union(green, yellow))
     out = report.coalesce(n_files) if n_files else report
     out.write.mode("overwrite").parquet(output)
@@ -168,8 +169,7 @@ def green_yellow_side_by_side(green: DataFrame, yellow: DataFrame, zones: DataFr
     y = yellow.select("hour", "zone", F.col("amount").alias("yellow_amount"),
                       F.col("number_records").alias("yellow_number_records"))
     both = g.join(y, ["hour", "zone"], "full")
-    z = small_side(zones.select(F.col("locationid"), "borough", F.col("zone").alias("zone_name"),
-                                "service_zone"))
+    z = zones.select("locationid", "borough", F.col("zone").alias("zone_name"), "service_zone")
     named = both.join(z, both["zone"] == z["locationid"], "inner")
     return named.select("hour", "green_amount", "green_number_records", "yellow_amount",
                         "yellow_number_records", "borough", F.col("zone_name").alias("zone"),

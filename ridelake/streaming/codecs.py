@@ -20,8 +20,19 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+#: A finite decimal number; names such as NaN and type suffixes such as 50d are no numbers.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _number(text: Column) -> Column:
-    return text.try_cast("double")
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else: inside brackets it must be a list of one."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone, F.lit(False)) & F.json_object_keys(text).isNotNull()
 
 
 # --- ride events (JSON, epoch-millisecond pickup) ---------------------------------------------
@@ -47,7 +58,7 @@ def ride_event_columns(value: Column) -> dict[str, Column]:
         "trip_distance": _number(parsed["trip_distance"]),
         "total_amount": _number(parsed["total_amount"]),
         "event_timestamp": F.timestamp_millis(ts.try_cast("bigint")),
-        "decodable": F.json_object_keys(value).isNotNull() & pu.isNotNull() & ts.isNotNull(),
+        "decodable": is_json_object(value) & pu.isNotNull() & ts.isNotNull(),
     }
 
 
@@ -163,10 +174,11 @@ def conform_versions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     aside with its offset, as is anything that is not a JSON object with a vendor.
     """
     text = value_text()
-    keys = F.json_object_keys(text)
+    keys = F.when(is_json_object(text), F.json_object_keys(text))
     fields = F.from_json(text, "vendor_id string, vendorId string, passenger_count string, "
                                "trip_distance string, pu_location_id string")
-    numeric_vendor = F.from_json(text, "vendorId bigint")["vendorId"].isNotNull()
+    vendor_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.vendorId", "variant"))
+    numeric_vendor = F.coalesce(vendor_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
     has_v1 = F.array_contains(keys, "vendor_id")
     has_v2 = F.array_contains(keys, "vendorId")
     version = (F.when(has_v1, F.lit(1)).when(has_v2 & ~numeric_vendor, F.lit(2)))
@@ -192,7 +204,7 @@ HIGH_AMOUNT = 40.0
 def branch_by_amount(messages: DataFrame, threshold: float = HIGH_AMOUNT,
                      high: str = "high_amount", low: str = "low_amount") -> DataFrame:
     """Tag each record with the topic it goes to; a null or non-numeric amount goes low."""
-    amount = F.from_json(value_text(), "total_amount string")["total_amount"].try_cast("double")
+    amount = _number(F.from_json(value_text(), "total_amount string")["total_amount"])
     return messages.select("partition", "offset", amount.alias("total_amount"),
                            F.when(amount >= threshold, F.lit(high)).otherwise(F.lit(low)).alias("target_topic"),
                            "key", "value")

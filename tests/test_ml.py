@@ -156,3 +156,12 @@ def test_feature_info_against_sql(spark, sf):
     for c in tips.CATEGORICAL:
         cats, nulls = con.execute(f"SELECT count(DISTINCT {c}), count(*) - count({c}) {base}").fetchall()[0]
         assert (got[c].category_count, got[c].null_count) == (cats, nulls)
+
+
+def test_features_follow_the_trips(spark, sf, tmp_dir):
+    trips = spark.read.parquet(f"{sf}/yellow_trips.parquet")
+    path = f"{tmp_dir}/yellow_trips.parquet"
+    trips.limit(100).write.parquet(path)
+    before = tips.training_rows(spark, tmp_dir).count()
+    trips.limit(1000).write.mode("overwrite").parquet(path)
+    assert before <= 100 < tips.training_rows(spark, tmp_dir).count()

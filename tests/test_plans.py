@@ -85,3 +85,13 @@ def test_lake_copies_are_range_partitioned(spark):
     df = spark.range(100).selectExpr("id % 3 AS day", "id AS v")
     plan = plan_of(laid_out(df, ["day"], ["v"], tiebreak=["v"], num_partitions=4))
     assert "rangepartitioning(day" in plan and "Sort [day" in plan
+
+
+def test_monthly_revenue_cuts_utc_months_in_any_session(spark, tiny):
+    want = {tuple(r) for r in revenue.monthly_revenue_by_zone_id(spark, tiny).selectExpr("revenue_zone", "unix_seconds(revenue_month)").collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = revenue.monthly_revenue_by_zone_id(spark, tiny).selectExpr("revenue_zone", "unix_seconds(revenue_month)").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {tuple(r) for r in found} == want

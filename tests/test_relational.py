@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from ridelake.operators.relational import (
-    dedup_keep_first, join_lookup_default, small_side, top_k, union_common_columns, union_with_defaults,
+    dedup_keep_first, join_lookup_default, top_k, union_common_columns, union_with_defaults,
 )
 
 
@@ -67,11 +67,15 @@ def test_lookup_default_null_and_missing_codes(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(0, "Unknown"), (1, "Credit card"), (7, "Unknown")]
 
 
-def test_small_side_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(50)
-    assert "broadcast" in small_side(small, 20)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in small_side(big, 20)._jdf.queryExecution().logical().toString().lower()
+def test_lookup_joins_leave_the_size_check_to_spark(spark):
+    trips, lookup = spark.range(50).withColumnRenamed("id", "code"), spark.range(50).selectExpr("id", "string(id) AS label")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_lookup_default(trips, lookup, "code", "id", "label", "out")
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_top_k_is_bounded_sort(spark):

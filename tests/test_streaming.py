@@ -124,6 +124,20 @@ def test_ride_event_decoding_and_quarantine(spark):
     assert sorted(r.offset for r in bad.collect()) == [2, 3, 4]
 
 
+def test_only_finite_numbers_and_whole_objects_count(spark):
+    """Values broken on purpose: names of numbers, type suffixes, text after the object."""
+    amounts = ['"NaN"', '"50d"', '"Infinity"', "1e999", '"4.5e1"', "50"]
+    df = spark.createDataFrame([msg("rides_json", 1, f'{{"total_amount": {v}}}', T0, 0, i) for i, v in enumerate(amounts)], MESSAGE)
+    assert [r.target_topic for r in codecs.branch_by_amount(df).orderBy("offset").collect()] == ["low_amount"] * 4 + ["high_amount"] * 2
+    ride = '{"PULocationID": %s, "tpep_pickup_datetime": 1578268965000}%s'
+    vals = [ride % ("7", ""), ride % ('"NaN"', ""), ride % ("7", " x"), ride % ("7", "}"), ride % ("7", ",{}"), ride % ("7", "  ")]
+    good, bad = codecs.split_ride_events(spark.createDataFrame([msg("rides", None, v, T0, 0, i) for i, v in enumerate(vals)], MESSAGE))
+    assert sorted(r.offset for r in good.collect()) == [0, 5] and sorted(r.offset for r in bad.collect()) == [1, 2, 3, 4]
+    vendors = ['{"vendorId": 4.5}', '{"vendorId": 4.0}', '{"vendorId": "4"}', '{"vendorId": "4"} x']
+    good, aside = codecs.conform_versions(spark.createDataFrame([msg("ride_records", 1, v, T0, 0, i) for i, v in enumerate(vendors)], MESSAGE))
+    assert [r.offset for r in good.collect()] == [2] and sorted(r.offset for r in aside.collect()) == [0, 1, 3]
+
+
 def test_delimited_roundtrip_and_short_records(spark):
     trips = spark.createDataFrame(
         [(1, T0, T0 + dt.timedelta(minutes=5), 2, 1.5, 1, 12.25), (None, T0, None, None, 1e8, None, -3.0)],

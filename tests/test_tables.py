@@ -92,6 +92,21 @@ def test_backfill_loads_missing_months_once(spark, tiny, tmp_dir):
     assert not any(r["loaded"] for r in again.collect())
 
 
+def test_csv_to_parquet_decides_by_rows_not_by_size_or_path(spark, tmp_dir):
+    header = ",".join(YELLOW_RAW.fieldNames())
+    row = "1,2019-01-01 00:10:00,2019-01-01 00:20:00,1,1.5,1,N,132,4,1,7.0,0.5,0.5,1.0,0.0,0.3,9.3,"
+    folder = os.path.join(tmp_dir, "with space")
+    os.makedirs(folder)
+    paths = [os.path.join(folder, f"yellow_tripdata_2019-0{m}.csv") for m in (1, 2)]
+    for path, body in zip(paths, (row + "\n", "\n" * (2 << 20))):
+        with open(path, "w") as fh:
+            fh.write(header + "\n" + body)
+    done = loads.csv_to_parquet(spark, paths, "yellow", f"{tmp_dir}/spaced", raise_on_empty=False)
+    assert done.rejected == paths[1:] and done.written.count() == 1
+    with pytest.raises(loads.EmptyFileError):
+        loads.csv_to_parquet(spark, paths[1:], "yellow", f"{tmp_dir}/none")
+
+
 def test_csv_to_parquet_refuses_empty_file(spark, tmp_dir):
     header = ",".join(YELLOW_RAW.fieldNames())
     row = "1,2019-01-01 00:10:00,2019-01-01 00:20:00,1,1.5,1,N,132,4,1,7.0,0.5,0.5,1.0,0.0,0.3,9.3,"

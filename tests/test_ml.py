@@ -86,7 +86,7 @@ def test_retrieval_matches_brute_force(spark):
     questions.append((8, "q8", passages[0][2]))
     p = spark.createDataFrame(passages, "passage_id bigint, text string, embedding array<float>")
     q = spark.createDataFrame(questions, "question_id bigint, text string, embedding array<float>")
-    got = retrieval.top_k_passages(q, p.repartition(3), k=3, block_bytes=3 * (8 * 4 + 64)).collect()
+    got = retrieval.top_k_passages(q, p.repartition(3), k=3, question_block=3, passage_block=7).collect()
     got = sorted((r.question_id, r.rank, r.passage_id) for r in got)
     want = []
     for qid, _, qv in questions:
@@ -165,3 +165,24 @@ def test_features_follow_the_trips(spark, sf, tmp_dir):
     before = tips.training_rows(spark, tmp_dir).count()
     trips.limit(1000).write.mode("overwrite").parquet(path)
     assert before <= 100 < tips.training_rows(spark, tmp_dir).count()
+
+
+def test_copies_of_a_passage_rank_by_id(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(40, 32))
+    passages = spark.createDataFrame([(i, f"text {i}", vectors[i % 40].tolist()) for i in range(400)], "passage_id long, text string, embedding array<double>")
+    questions = spark.createDataFrame([(j, f"question {j}", (vectors[j] * 3).tolist()) for j in range(40)], "question_id long, text string, embedding array<double>")
+    hits = retrieval.top_k_passages(questions, passages.repartition(16), question_block=9, passage_block=11)
+    found = {}
+    for r in hits.orderBy("question_id", "rank").collect():
+        found.setdefault(r.question_id, []).append(r.passage_id)
+    assert found == {j: [j, j + 40, j + 80] for j in range(40)}
+    prompt = retrieval.build_prompts(questions, passages, hits).filter("question_id = 7").first().prompt
+    assert prompt.index("text 7") < prompt.index("text 47") < prompt.index("text 87") < prompt.index("question 7")
+
+
+def test_embedded_passages_have_a_vector_each(spark, tiny, tmp_dir):
+    n = spark.read.parquet(f"{tiny}/kb_passages.parquet").count()
+    for _ in range(2):  # the second run replaces the first one's table
+        found = retrieval.embed_passages(spark, tiny, table_path=f"{tmp_dir}/vectors")
+        assert found.count() == found.filter("embedding is not null").count() == n

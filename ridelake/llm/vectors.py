@@ -16,7 +16,7 @@ from ridelake.session import ship_package
 from ridelake.sources.tables import read_table
 
 #: Least cosine of a link; hash tables, rotations hashed together in a table, and further buckets probed.
-LEAST_COSINE, TABLES, ROTATIONS, PROBES = 0.98, 8, 2, 2
+LEAST_COSINE, TABLES, ROTATIONS, PROBES = 0.98, 8, 3, 2
 
 #: Rows of a cell compared with the others at once.
 STRIP = 256
@@ -135,9 +135,12 @@ def near_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
     nodes = stored(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("member"), F.count("*").alias("weight")), "vectors")
     hashed = stored(nodes.mapInArrow(_hashed, "label string, member long, weight long, vector binary, keys binary, buckets array<int>"), "vectors")
-    spread = hashed.select("*", F.posexplode("buckets").alias("at", "key")).withColumn("table", F.expr(f"int(at div {1 + PROBES})"))
-    spread = spread.withColumn("bucket", F.xxhash64("label", F.length("vector"), "table", "key")).drop("label", "buckets", "at")
-    cells = split_buckets(spread)
+    node = F.xxhash64("label", "vector")
+    spread = (hashed.select(node.alias("member"), "label", F.length("vector").alias("size"), F.posexplode("buckets").alias("at", "key"))
+              .withColumn("table", F.expr(f"int(at div {1 + PROBES})")))
+    # Only rows that meet another in their bucket fetch their vector.
+    met = split_buckets(spread.select("member", "table", "key", F.xxhash64("label", "size", "table", "key").alias("bucket")))
+    cells = met.withColumnRenamed("member", "_node").join(hashed.withColumn("node", node), F.col("_node") == F.col("node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (across, side, table, key, member, weight, vectors, keys) in runs(batches):

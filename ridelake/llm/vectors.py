@@ -76,9 +76,9 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vectors /= np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
             keys = bucket_keys(vectors)
             yield pa.RecordBatch.from_arrays(
-                [own.column("label"), own.column("member"), own.column("weight"), pa.array([v.tobytes() for v in vectors], pa.binary()),
+                [own.column("node"), own.column("label"), own.column("member"), own.column("weight"), pa.array([v.tobytes() for v in vectors], pa.binary()),
                  pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(keys.reshape(len(keys), -1).tolist(), pa.list_(pa.int32()))],
-                ["label", "member", "weight", "vector", "keys", "buckets"])
+                ["node", "label", "member", "weight", "vector", "keys", "buckets"])
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray, table: int, bucket: int) -> np.ndarray:
@@ -134,13 +134,13 @@ def near_vectors(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
     nodes = stored(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("member"), F.count("*").alias("weight")), "vectors")
-    hashed = stored(nodes.mapInArrow(_hashed, "label string, member long, weight long, vector binary, keys binary, buckets array<int>"), "vectors")
-    node = F.xxhash64("label", "vector")
-    spread = (hashed.select(node.alias("member"), "label", F.length("vector").alias("size"), F.posexplode("buckets").alias("at", "key"))
+    numbered = nodes.withColumn("node", F.xxhash64("label", "vector"))
+    hashed = stored(numbered.mapInArrow(_hashed, "node long, label string, member long, weight long, vector binary, keys binary, buckets array<int>"), "vectors")
+    spread = (hashed.select(F.col("node").alias("member"), "label", F.length("vector").alias("size"), F.posexplode("buckets").alias("at", "key"))
               .withColumn("table", F.expr(f"int(at div {1 + PROBES})")))
     # Only rows that meet another in their bucket fetch their vector.
     met = split_buckets(spread.select("member", "table", "key", F.xxhash64("label", "size", "table", "key").alias("bucket")))
-    cells = met.withColumnRenamed("member", "_node").join(hashed.withColumn("node", node), F.col("_node") == F.col("node"))
+    cells = met.withColumnRenamed("member", "_node").join(hashed, F.col("_node") == F.col("node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (across, side, table, key, member, weight, vectors, keys) in runs(batches):

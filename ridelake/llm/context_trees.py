@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from ridelake.sources.tables import read_table
 #: Bytes of context at most.
 DEPTH = 5
 
-#: A context keeps its own estimate, and a word its place in the shared table, from one in so
-#: many of all seen on.  So each table has at most that many contexts of a length, or words.
-CONTEXT_SHARE, WORD_SHARE = 1 << 19, 1 << 21
+#: Byte sequences and words have a place in the tables that all tasks share from one in so many of
+#: all seen on, so each table has at most that many rows.  Rarer ones are looked up by a join.
+SEQUENCE_SHARE, WORD_SHARE = 1 << 23, 1 << 21
 
 #: Distinct byte sequences a task gathers before it hands their counts on.
 HELD = 1 << 20
@@ -131,7 +133,7 @@ def levels(sequences: np.ndarray, n: np.ndarray, top: int) -> list[Level]:
     return found
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch], limit: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sorted (key, n) in blocks that never part sequences with the same two latest bytes."""
     keys, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
@@ -147,23 +149,45 @@ def _blocks(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator
         yield keys, n
 
 
-def weighted_tree(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Node keys with their context length, sorted, and P(1) in each, from counted byte sequences (key, n).
+def _parted(counts: DataFrame) -> DataFrame:
+    """Byte sequences with the same two latest bytes of context in one task, sorted."""
+    return counts.select("key", "n").repartition(F.shiftright("key", 8 * (DEPTH - 1))).sortWithinPartitions("key")
 
-    Each task weights the subtrees of the contexts it holds, parted by their two latest bytes.
-    The two shortest lengths, at most 65,536 nodes, are weighted from the tasks' sums.
-    Decisions rarer than one in ``CONTEXT_SHARE`` use the next shorter context.
-    """
-    spark = counts.sparkSession
-    parted = counts.repartition(F.shiftright("key", 8 * (DEPTH - 1))).sortWithinPartitions("key")
 
+class Top(NamedTuple):
+    """The nodes of the two shortest context lengths with P(1) in each, and what the longer of them hand on."""
+
+    nodes: np.ndarray
+    p: np.ndarray
+    keys: np.ndarray
+    gathered: np.ndarray
+    left: np.ndarray
+
+    def tree(self, sequences: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes and P(1) of these lengths and of all longer contexts in a block of counted sequences, sorted."""
+        nodes, chances, above, gathered, left = [self.nodes], [self.p], self.keys, self.gathered, self.left
+        for depth, level in zip(range(2, DEPTH + 1), reversed(levels(sequences, n, 2)), strict=True):
+            at = np.searchsorted(above, level.parents())
+            p, gathered, left = level.mix(gathered[at], left[at])
+            above = level.keys
+            nodes.append(above | np.uint64(depth << 56))
+            chances.append(p)
+        return np.concatenate(nodes), np.concatenate(chances)
+
+
+def top_of_tree(counts: DataFrame) -> Top:
+    """The two shortest context lengths, at most 65,536 contexts' nodes, from counted byte sequences (key, n).
+
+    Each task weights the subtrees of the contexts it holds, parted by their two latest bytes;
+    the shortest lengths are weighted from the tasks' sums.
+    """
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in _blocks(batches):
             low = levels(keys, n, 2)[-1]
             yield pa.RecordBatch.from_arrays([pa.array(low.parents().view(np.int64)), pa.array(low.weighted), pa.array(low.zeros), pa.array(low.ones)],
                                              ["node", "weighted", "zeros", "ones"])
 
-    one = (parted.mapInArrow(sums, "node long, weighted double, zeros double, ones double").groupBy("node")
+    one = (_parted(counts).mapInArrow(sums, "node long, weighted double, zeros double, ones double").groupBy("node")
            .agg(*[F.sum(c).alias(c) for c in ("weighted", "zeros", "ones")]).toArrow().sort_by("node"))
     keys = one["node"].to_numpy().view(np.uint64)
     first = Level(keys, one["zeros"].to_numpy(), one["ones"].to_numpy(), (keys, one["weighted"].to_numpy()))
@@ -171,22 +195,43 @@ def weighted_tree(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     root = Level(nodes, np.bincount(at, first.zeros, len(nodes)), np.bincount(at, first.ones, len(nodes)), (first.parents(), first.weighted))
     shortest, gathered, left = root.mix(np.zeros(len(nodes)), np.ones(len(nodes)))
     short, gathered, left = first.mix(gathered[at], left[at])
-    total = float((root.zeros + root.ones)[nodes == 1].sum())
-    shared = spark.sparkContext.broadcast((keys, gathered, left))
+    return Top(np.concatenate((nodes, keys | np.uint64(1 << 56))), np.concatenate((shortest, short)), keys, gathered, left)
+
+
+def weighted_tree(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Node keys with their context length, sorted, and P(1) in each: the whole tree, for corpora whose tree fits the driver."""
+    top = top_of_tree(counts)
+    shared = counts.sparkSession.sparkContext.broadcast(top)
+
+    def deeper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _blocks(batches):
+            nodes, p = (x[len(shared.value.nodes):] for x in shared.value.tree(keys, n))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(p)], ["node", "p"])
+
+    deep = _parted(counts).mapInArrow(deeper, "node long, p double").toArrow()
+    nodes = np.concatenate((top.nodes, deep["node"].to_numpy().view(np.uint64)))
+    order = np.argsort(nodes)
+    return nodes[order], np.concatenate((top.p, deep["p"].to_numpy()))[order]
+
 
-    def estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sequence_scores(counts: DataFrame, top: Broadcast[Top], least: float, asked: DataFrame | None = None) -> DataFrame:
+    """(key, score): the log10 probability of the last byte of sequences, computed where their part of the tree lies.
+
+    These are the sequences counted ``least`` times or more or, if given, those ``asked`` for
+    by distinct key, which need not be among the counted ones.
+    """
+    counted = asked is None
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in _blocks(batches):
-            above, gathered, left = shared.value
-            for depth, level in zip(range(2, DEPTH + 1), reversed(levels(keys, n, 2)), strict=True):
-                at = np.searchsorted(above, level.parents())
-                p, gathered, left = level.mix(gathered[at], left[at])
-                above, often = level.keys, (level.zeros + level.ones) * CONTEXT_SHARE >= total
-                yield pa.RecordBatch.from_arrays([pa.array((level.keys[often] | np.uint64(depth << 56)).view(np.int64)), pa.array(p[often])], ["node", "p"])
+            seen = n > 0
+            wanted = keys[n >= least] if counted else keys[~seen]
+            if len(wanted):
+                found = log_probability(wanted, *top.value.tree(keys[seen], n[seen])) / math.log(10)
+                yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(found)], ["key", "score"])
 
-    deep = parted.mapInArrow(estimates, "node long, p double").toArrow()
-    all_keys = np.concatenate((root.keys, keys | np.uint64(1 << 56), deep["node"].to_numpy().view(np.uint64)))
-    order = np.argsort(all_keys)
-    return all_keys[order], np.concatenate((shortest, short, deep["p"].to_numpy()))[order]
+    rows = counts if counted else counts.select("key", "n").union(asked.select("key", F.lit(0).cast("long")))
+    return _parted(rows).mapInArrow(look_up, "key long, score double")
 
 
 def log_probability(sequences: np.ndarray, keys: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -205,6 +250,12 @@ def log_probability(sequences: np.ndarray, keys: np.ndarray, p: np.ndarray) -> n
     return total
 
 
+def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a sorted table, and whether the value wanted stands there."""
+    at = np.minimum(np.searchsorted(table, wanted), max(len(table) - 1, 0))
+    return at, table[at] == wanted if len(table) else np.zeros(len(wanted), bool)
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to (doc_id, text, ...), learning from ``training``.
 
@@ -221,41 +272,54 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     known = counts.filter(f"kind = {_WORD}").select("key", "n")
     n_all, n_distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = known.filter(F.col("n") * WORD_SHARE >= n_all).toArrow().sort_by("key")
-    tree = weighted_tree(counts.filter(f"kind = {_BYTES}").select("key", "n"))
-    shared = spark.sparkContext.broadcast((common["key"].to_numpy(), common["n"].to_numpy(), *tree))
+    sequences = counts.filter(f"kind = {_BYTES}").select("key", "n")
+    top = spark.sparkContext.broadcast(top_of_tree(sequences))
+    n_bytes = sequences.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    usual = sequence_scores(sequences, top, n_bytes / SEQUENCE_SHARE).toArrow().sort_by("key")
+    shared = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for table, c in ((common, "key"), (common, "n"), (usual, "key"), (usual, "score"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, n, keys, p = shared.value
+        often, n, usual, scores = shared.value
         for batch in chunks(batches, 1 << 21):
             data, starts = byte_stream(batch.column("text").to_pylist())
             sequences, begins = byte_sequences(data, starts)
-            distinct, at = np.unique(sequences, return_inverse=True)
-            model = np.add.reduceat(log_probability(distinct, keys, p)[at], begins) / math.log(10)
+            distinct, back = np.unique(sequences.view(np.int64), return_inverse=True)
+            at, hit = _find(usual, distinct)
+            model = np.zeros(len(distinct))
+            model[hit] = scores[at[hit]]
+            unusual = ~hit[back]
+            ends = np.concatenate(([0], np.cumsum(unusual)))[np.append(begins, len(sequences))]
             tokens, first = words(data, starts)
             tokens = tokens.view(np.int64)
-            at = np.minimum(np.searchsorted(often, tokens), max(len(often) - 1, 0))
-            hit = often[at] == tokens if len(often) else np.zeros(len(tokens), bool)
+            at, hit = _find(often, tokens)
             base = np.zeros(len(tokens))
             base[hit] = np.log10(n[at[hit]] + 1.0)
             rare = np.concatenate(([0], np.cumsum(~hit)))[np.append(first, len(tokens))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(np.diff(np.append(first, len(tokens)))), pa.array(np.add.reduceat(hit.astype(np.int64), first)),
-                 pa.array(np.add.reduceat(base, first)), pa.array(model),
-                 pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(tokens[~hit]))],
-                ["row", "n_tokens", "n_known", "base", "score", "rare"])
+                 pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(model[back], begins)),
+                 pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(tokens[~hit])),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(distinct[back[unusual]]))],
+                ["row", "n_tokens", "n_known", "base", "score", "rare", "unusual"])
 
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c not in ("text", *added)]
     rows = docs.select(F.struct(F.monotonically_increasing_id().alias("_row"), *[F.col(f"`{c}`") for c in kept]).alias("row"),
                        F.col("text").cast("string").alias("text"))
     types = rows.schema["row"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(score, f"row {types}, n_tokens long, n_known long, base double, score double, rare array<long>"), "scores")
-    rare = (scored.select(F.col("row._row").alias("_row"), F.explode("rare").alias("key")).join(known, "key")
-            .groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1)).alias("_base"), F.count("*").alias("_known")))
+    scored = stored(rows.mapInArrow(score, f"row {types}, n_tokens long, n_known long, base double, score double, rare array<long>, unusual array<long>"), "scores")
+    row = F.col("row._row").alias("_row")
+    asked = scored.select(row, F.explode("unusual").alias("key"))
+    looked_up = stored(sequence_scores(sequences, top, 0, asked.select("key").distinct()), "sequences")
+    rare = (scored.select(row, F.explode("rare").alias("key")).join(known, "key")
+            .select("_row", F.log10(F.col("n") + 1).alias("_base"), F.lit(1).alias("_known"), F.lit(0.0).alias("_score"))
+            .union(asked.join(looked_up, "key").select("_row", F.lit(0.0), F.lit(0), "score"))
+            .groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_base", "_known", "_score")]))
     found = scored.join(rare, F.col("row._row") == F.col("_row"), "left")
     base = F.col("base") + F.coalesce("_base", F.lit(0.0)) - F.col("n_tokens") * math.log10(n_all + n_distinct + 1)
     return found.select(*[F.col("row").getField(c).alias(c) for c in kept], "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-                        F.lit(n_all).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+                        F.lit(n_all).cast("long").alias("train_tokens"), base.alias("base_score"),
+                        (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -194,6 +195,52 @@ def test_scores_and_word_counts(docs):
     assert found[27].score > found[24].score * 1.01
 
 
+def plain_context_tree(counts: Counter, text: bytes, depth: int = 5) -> float:
+    """The log10 probability of ``text`` under the weighted context trees of counted (context, byte) pairs."""
+    bits = defaultdict(lambda: [0, 0])
+    for (context, byte), n in counts.items():
+        for k in range(8):
+            for d in range(depth + 1):
+                bits[context[depth - d:], (byte | 256) >> (8 - k)][byte >> (7 - k) & 1] += n
+    own = {s: math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi) for s, (a, b) in bits.items()}
+    weighted, longer = {}, defaultdict(float)
+    for context, node in sorted(own, key=lambda s: -len(s[0])):
+        s = context, node
+        weighted[s] = own[s] if len(context) == depth else np.logaddexp(own[s], longer[s]) - math.log(2)
+        longer[context[1:], node] += weighted[s] if context else 0
+    total, padded = 0.0, b"\n" * depth + text + b"\n"
+    for at in range(depth, len(padded)):
+        for k in range(8):
+            node, chance, gathered, left = (padded[at] | 256) >> (8 - k), 0.5, 0.0, 1.0
+            for d in range(depth + 1):
+                s = padded[at - d:at], node
+                if s not in own:
+                    break
+                one = (bits[s][1] + .5) / (sum(bits[s]) + 1)
+                chance = gathered + left * one
+                stop = 1 if d == depth else math.exp(own[s] - math.log(2) - weighted[s])
+                gathered, left = gathered + left * stop * one, left * (1 - stop)
+            total += math.log10(chance if padded[at] >> (7 - k) & 1 else 1 - chance)
+    return total
+
+
+def test_rare_contexts_count_in_large_corpora(spark):
+    """Contexts seen once among ten million bytes keep their own estimates."""
+    line, rare = "the river ran past the old mill ", "quartz jukebox vexing"
+    texts = spark.range(800).selectExpr("id as doc_id", f"repeat('{line}', 400) as text").union(
+        spark.createDataFrame([(1000, rare)], "doc_id long, text string"))
+    counts = Counter()
+    for text, n in ((line * 400, 800), (rare, 1)):
+        padded = b"\n" * 5 + text.strip().encode() + b"\n"
+        for at in range(5, len(padded)):
+            counts[padded[at - 5:at], padded[at]] += n
+    asked = [rare, "vexing jukebox", "the old quartz", "Zürich", "the river ran"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in context_trees.score_texts(docs, texts).collect()}
+    for k, text in enumerate(asked):
+        assert found[k] == pytest.approx(plain_context_tree(counts, re.sub("[A-Z]", lambda m: m[0].lower(), text).encode())), text
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the of and that with from this have", "de": "der die und nicht mit auch eine werden", "es": "el los que para una como pero está"}
     rows = [(f"{' '.join(random.choices(w.split(), k=12))}", lang) for lang, w in words.items() for _ in range(40)]

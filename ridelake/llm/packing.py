@@ -16,6 +16,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ridelake.llm.components import stored
 from ridelake.llm.texts import chunks, id_and_text
@@ -179,6 +180,19 @@ def encoder(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(1)
+def _reference(tokenizer: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer)
+
+
+def token_ids(text: str, tokenizer: str) -> list[int]:
+    """The ids of a text; the slower library takes texts with more white space in a row than ``encoder`` can split."""
+    try:
+        return encoder(tokenizer).encode(text, allowed_special="all")
+    except ValueError:
+        return _reference(tokenizer).encode(text, add_special_tokens=False).ids
+
+
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, with_tokens: bool = True) -> DataFrame:
     """Every document's token ids and ``end_id``, cut from the end into pieces of ``capacity`` ids.
 
@@ -190,11 +204,11 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ranks, task = encoder(shared.value).encode, np.zeros(capacity + 1, np.int64).tolist(), TaskContext.get().partitionId()
+        spec, ranks, task = shared.value, np.zeros(capacity + 1, np.int64).tolist(), TaskContext.get().partitionId()
         for batch in chunks(batches):
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4").tobytes()
+                ids = np.array([*token_ids(text or "", spec), end_id], "<u4").tobytes()
                 n, start = len(ids) // 4, 0
                 for k in range(-(-n // capacity)):
                     length = (n - 1) % capacity + 1 if k == 0 else capacity

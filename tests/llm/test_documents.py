@@ -157,6 +157,16 @@ def test_packing_is_an_exact_round_trip(docs):
     assert -(-total // packing.CAPACITY) <= len(by_sequence) <= best_fit([p.length for p in pieces], packing.CAPACITY)
 
 
+def test_very_long_white_space_is_tokenised(spark):
+    texts = [" " * 1_000_000 + "word", "first" + "\n" * 1_000_000 + "last"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer, found = Tokenizer.from_str(packing.tokenizer_file()), defaultdict(bytes)
+    for p in sorted(packing.pieces(docs, packing.tokenizer_file()).collect(), key=lambda p: p.piece):
+        found[p.doc_id] += p.tokens
+    for k, text in enumerate(texts):
+        assert np.frombuffer(found[k], "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 @pytest.mark.parametrize("counts", [{6: 2, 5: 2, 4: 2, 3: 2, 2: 2}, {7: 3, 3: 3}, {10: 4}, {9: 1, 8: 2, 2: 2, 1: 1}, {}])
 def test_bin_completion_is_optimal_on_small_cases(counts):
     patterns = packing.complete_bins(counts, 10)

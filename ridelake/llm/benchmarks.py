@@ -88,6 +88,7 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaked = contained_items(docs, items).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked.hint("shuffle_hash"), F.col("doc_id") == F.col("_leaked"), "left_anti")
+    """Documents that contain no benchmark item; each row is judged by its own text, with or without a ``doc_id``."""
+    key = F.xxhash64(F.col("text").cast("string"))
+    leaked = contained_items(docs.select(key.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.withColumn("_key", key).join(leaked.hint("shuffle_hash"), F.col("_key") == F.col("_leaked"), "left_anti").drop("_key")

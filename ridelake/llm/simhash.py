@@ -127,6 +127,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Documents that have no near-duplicate with a smaller ``doc_id``; rows without a ``doc_id`` stay."""
-    gone = near_duplicates(docs).filter("doc_id > component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col("_gone"), "left_anti")
+    """One row of each group of near-duplicates: that with the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so of repeated rows one stays, and rows
+    without a ``doc_id`` are grouped like any other; one stays if its group has no ``doc_id``.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    keys = docs.select(key.alias("doc_id"), F.col("doc_id").cast("long").alias("_id"), "text")
+    ids = keys.select("doc_id", "_id").distinct()
+    first = F.min_by("doc_id", F.struct(F.col("_id").isNull(), "_id", "doc_id"))
+    kept = near_duplicates(keys).distinct().join(ids, "doc_id").groupBy("component_id").agg(first.alias("_kept"))
+    rows = docs.withColumn("_key", key).dropDuplicates(["_key"])
+    return rows.join(kept.select("_kept").hint("shuffle_hash"), F.col("_key") == F.col("_kept"), "left_semi").drop("_key")

@@ -286,6 +286,20 @@ def test_repeated_rows_and_missing_ids(spark, repeated):
     assert kept == {(k, t) for k, (t, _) in cut([(r[0], r[1]) for r in ROWS]).items()}
 
 
+def test_repeated_rows_and_missing_ids_leave_one_clean_row(spark, docs, repeated):
+    component = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
+    alone = prose(70)
+    more = repeated.union(spark.createDataFrame([(None, alone, "a", "b", n) for n in range(3)], docs.schema))
+    kept = simhash.one_of_each_group(spark, more)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        *sorted((False, k, dict((r[0], r[1]) for r in ROWS)[k] or "") for k in set(component.values())), (True, 0, alone)]
+    items = spark.createDataFrame([(1, SHARED)], "item_id long, text string")
+    clean = benchmarks.without_benchmark_items(spark, more, items).collect()
+    assert len(clean) == more.filter(f"text is null or not contains(text, '{SHARED}')").count()
+    assert not any(SHARED in (r.text or "") for r in clean)
+
+
 def test_empty_tables(spark, docs):
     empty = spark.createDataFrame([], docs.schema)
     for name, df in operators(empty, spark.createDataFrame([], "item_id long, text string")).items():

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.texts import chunks, id_and_text, shingle_hashes, utf8, word_hashes
+from ridelake.llm.texts import chunks, id_and_text, mix, shingle_hashes, utf8, word_hashes
 from ridelake.session import ship_package
 from ridelake.sources.tables import read_table
 
@@ -35,6 +35,23 @@ NOTICES = {
     "Public domain": ["This work has been dedicated to the public domain.", "This is free and unencumbered software released into the public domain."],
 }
 
+#: Notices that are a whole line by themselves, too short to share shingles with others.
+SHORT_NOTICES = {
+    "Apache": ["Apache License", "Apache License 2.0", "Apache License, Version 2.0", "Apache-2.0", "License: Apache-2.0", "SPDX-License-Identifier: Apache-2.0"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "License: BSD", "SPDX-License-Identifier: BSD-2-Clause",
+            "SPDX-License-Identifier: BSD-3-Clause"],
+    "CC BY": ["CC BY 4.0", "License: CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0"],
+    "CC BY-NC": ["CC BY-NC 4.0", "License: CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "CC BY-SA": ["CC BY-SA 4.0", "License: CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPLv2", "GPLv3", "License: GPL",
+            *[f"SPDX-License-Identifier: GPL-{v}.0-{x}" for v in (2, 3) for x in ("only", "or-later")]],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "License: LGPL",
+             *[f"SPDX-License-Identifier: LGPL-{v}-{x}" for v in ("2.1", "3.0") for x in ("only", "or-later")]],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "License: MIT", "MIT licensed", "SPDX-License-Identifier: MIT"],
+    "MPL": ["Mozilla Public License", "Mozilla Public License 2.0", "MPL 2.0", "License: MPL-2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "Public domain": ["Public domain", "License: Public domain", "SPDX-License-Identifier: Unlicense", "SPDX-License-Identifier: CC0-1.0"],
+}
+
 #: What the classifier says of a paragraph that is no licence notice, and of a notice that no template confirms.
 NONE, UNKNOWN = "none", "unknown"
 
@@ -151,19 +168,39 @@ class Templates:
         return max((len(own & s) / min(len(own), len(s)) for s in self.shingles[family] if own and s), default=0.0)
 
 
+def line_hashes(data: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """A hash of each line's whole word sequence; 0 for lines longer than any short notice."""
+    words, first, _ = word_hashes(data, lines)
+    n, out = np.diff(first), np.zeros(len(lines) - 1, np.uint64)
+    for size in range(1, 10):
+        at = np.flatnonzero(n == size)
+        for k in range(size):
+            out[at] = mix(out[at] + words[first[at] + k])
+    return out
+
+
+def short_notices() -> dict[int, str]:
+    """The family of every short notice by the hash of its words."""
+    named = [(notice, family) for family, notices in SHORT_NOTICES.items() for notice in notices]
+    return dict(zip(line_hashes(*utf8(pa.array([n for n, _ in named]))).tolist(), [f for _, f in named], strict=True))
+
+
 def licence_notices(docs: DataFrame, model: Classifier, least: float = LEAST_PROBABILITY) -> DataFrame:
     """(doc_id, paragraph, family, probability, similarity) for every paragraph that is a licence notice.
 
     Paragraphs are lines, counted from 0.  ``probability`` is the classifier's for its best
     family.  A family is named if one of its notices shares ``LEAST_SIMILARITY`` of five-word
-    shingles with the paragraph, and is ``unknown`` otherwise.  Null and empty texts have no
+    shingles with the paragraph, and is ``unknown`` otherwise.  A paragraph that is a short notice
+    word for word has that notice's family, the classifier's probability for it and similarity 1;
+    others of fewer than five words are ``unknown`` if the classifier takes them for notices.  Null and empty texts have no
     notices; rows that share a ``doc_id`` are looked at one by one.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, templates = shared.value, Templates()
+        model, templates, short = shared.value, Templates(), short_notices()
+        known = np.array(list(short), np.uint64)
         for batch in chunks(batches, 1 << 20):
             data, offsets = utf8(batch.column("text"))
             if not len(data):
@@ -172,11 +209,15 @@ def licence_notices(docs: DataFrame, model: Classifier, least: float = LEAST_PRO
             buckets, first, words = model.features(data, lines)
             chances = model.probabilities(model.logits(buckets, first))
             best = chances.argmax(axis=1)
-            hits = np.flatnonzero((best > 0) & (chances.max(axis=1) >= least) & (words >= SHINGLE))
+            whole = line_hashes(data, lines)
+            hits = np.flatnonzero((best > 0) & (chances.max(axis=1) >= least) & (words > 0) | np.isin(whole, known))
             rows = []
             for k in hits.tolist():
-                line = data[lines[k]:lines[k + 1]].tobytes().decode()
-                family, place = model.names[best[k]], k - int(np.searchsorted(text, text[k]))
+                place = k - int(np.searchsorted(text, text[k]))
+                if family := short.get(int(whole[k])):
+                    rows.append((int(text[k]), place, family, float(chances[k, model.names.index(family)]), 1.0))
+                    continue
+                line, family = data[lines[k]:lines[k + 1]].tobytes().decode(), model.names[best[k]]
                 similarity = templates.similarity(line, family)
                 rows.append((int(text[k]), place, family if similarity >= LEAST_SIMILARITY else UNKNOWN, float(chances[k, best[k]]), similarity))
             if rows:

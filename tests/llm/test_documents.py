@@ -270,6 +270,12 @@ def test_licences_are_found_and_named(spark, docs):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 1, "MIT"), (100, 3, "CC BY-NC"), (101, 0, "BSD")}
 
 
+def test_short_licence_lines_are_found(spark, docs):
+    text = "\n".join(["MIT License", prose(9), "# SPDX-License-Identifier: MIT", "Apache License 2.0", "one two"])
+    found = licences.licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string"), licences.train(docs)).collect()
+    assert {(r.paragraph, r.family) for r in found} == {(0, "MIT"), (2, "MIT"), (3, "Apache")}
+
+
 def operators(docs, items):
     return {"lines": lines.drop_repeated_lines(docs), "repeats": repeats.drop_repeated_strings(docs), "simhash": simhash.near_duplicates(docs),
             "benchmarks": benchmarks.contained_items(docs, items), "packing": packing.pack(docs, packing.tokenizer_file()),

@@ -168,5 +168,7 @@ def document_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = find_identifiers(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     base = F.filter("spans", lambda x: ~x["learned"])
-    counts = [F.size(F.filter(base, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(base, lambda x: x["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in KINDS]
+    counts = [(F.size(kinds) - n).cast("long").alias(f"n_{k}") for k, n in zip(KINDS, counts, strict=True)]
     return found.select("doc_id", *counts, F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))

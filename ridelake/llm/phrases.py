@@ -89,15 +89,16 @@ def slot_rows(hashes: np.ndarray, counts_to: int) -> pa.RecordBatch:
 
 def bit_filter(rows: DataFrame, least: int) -> np.ndarray:
     """The slots hit ``least`` times or more in all, as bytes of a filter of fixed size."""
-    per_segment = 1 << SEGMENT_BITS
+    per_bit = SLOTS_A_BIT if least == 1 else 1  # slots that share a count
+    in_segment = (1 << SEGMENT_BITS) - 1
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done() -> pa.RecordBatch:
-            hit = (total >= least).reshape(-1, SLOTS_A_BIT).any(axis=1)
+            hit = (total >= least).reshape(-1, SLOTS_A_BIT // per_bit).any(axis=1)
             return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(hit, bitorder="little").tobytes()])],
                                               ["segment", "bits"])
 
-        current, total = None, np.zeros(per_segment, np.uint32)
+        current, total = None, np.zeros((in_segment + 1) // per_bit, np.uint32)
         for batch in batches:
             for segment, slots, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if segment != current:
@@ -105,13 +106,13 @@ def bit_filter(rows: DataFrame, least: int) -> np.ndarray:
                         yield done()
                     current = segment
                     total[:] = 0
-                total[np.frombuffer(slots, np.uint32) & np.uint32(per_segment - 1)] += np.frombuffer(counts, np.uint8)
+                total[(np.frombuffer(slots, np.uint32) & np.uint32(in_segment)) // np.uint32(per_bit)] += np.frombuffer(counts, np.uint8)
         if current is not None:
             yield done()
 
     merged = rows.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, "segment int, bits binary")
-    bits = np.zeros((1 << 32 - SEGMENT_BITS, per_segment // SLOTS_A_BIT // 8), np.uint8)
-    for row in merged.toLocalIterator():
+    bits = np.zeros((1 << 32 - SEGMENT_BITS, (in_segment + 1) // SLOTS_A_BIT // 8), np.uint8)
+    for row in merged.collect():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 

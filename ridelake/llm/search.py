@@ -82,7 +82,7 @@ def best_documents(counts: DataFrame, items: dict[int, set[str]], terms: dict[st
     spark = counts.sparkSession
     n_docs, n_terms = counts.filter("n > 0").agg(F.count("*"), F.sum("n")).first()
     weights = np.zeros(len(terms), np.int64)
-    for row in counts.select(F.explode("terms").alias("term")).groupBy("term").count().toLocalIterator():
+    for row in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         weights[row.term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * row["count"] + 1)))
     ids, wanted_by = list(items), defaultdict(list)
     for i, item in enumerate(ids):
@@ -110,12 +110,13 @@ def best_documents(counts: DataFrame, items: dict[int, set[str]], terms: dict[st
                 term, tf = (batch.column(c).flatten().to_numpy() for c in ("terms", "tf"))
                 row = np.repeat(np.arange(len(doc)), batch.column("terms").value_lengths())
                 part = weight[term] * (1_000_000_000 * tf // (1000 * tf + 8 * norm[row]))
-                scores = np.zeros((len(doc), len(ids)), np.int64)
+                scores = np.zeros(len(doc) * len(ids), np.int64)
                 for a in range(0, len(term), SCORES // 64):  # terms at a time, each passed on to all items that want it
                     t = term[a:a + SCORES // 64]
                     n = first[t + 1] - first[t]
                     at = np.arange(n.sum()) + np.repeat(first[t] - np.cumsum(n) + n, n)
-                    np.add.at(scores, (np.repeat(row[a:a + len(t)], n), wanting[at]), np.repeat(part[a:a + len(t)], n))
+                    np.add.at(scores, np.repeat(row[a:a + len(t)] * len(ids), n) + wanting[at], np.repeat(part[a:a + len(t)], n))
+                scores = scores.reshape(len(doc), len(ids))
                 rows, cols = np.nonzero(scores >= least)
                 best = keep_best([best, (cols, scores[rows, cols], doc[rows])])
                 full = np.bincount(best[0], minlength=len(ids)) >= top

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -164,3 +164,52 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(value or 0)
     return total
+
+
+class LatestResult:
+    """The newest full result of a complete-mode query; a reader never sees half of one.
+
+    Results alternate between two folders, so the earlier one stays whole while the next is
+    written, however often a batch is replayed, and the table never holds more than two.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self.schema: T.StructType | None = None
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        self.schema = stamped.schema
+        stamped.write.mode("overwrite").parquet(f"{self.path}/slot={batch_id % 2}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = _stored(spark, self.path, self.schema)
+        newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+        return rows.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN, "slot")
+
+
+class WriteLog:
+    """Every attempt at writing a micro-batch: its batch id and its earliest record's time."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.agg(F.min("timestamp").alias("first_record")).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(self.path))
+
+    def replays(self, spark: SparkSession, table: DataFrame) -> DataFrame:
+        """One row per replayed attempt, in order, with the rows that a sink without batch ids would have added again.
+
+        ``table`` holds the rows written, with their batch ids.
+        """
+        attempts = spark.read.parquet(self.path).groupBy(BATCH_COLUMN).agg(
+            F.min("first_record").alias("first_record"), F.count(F.lit(1)).alias("attempts"))
+        rows = table.groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+        per_batch = attempts.join(rows, BATCH_COLUMN, "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+        # One row per batch, not per record, is put in order here.
+        so_far = per_batch.withColumn("table_rows", F.sum("rows").over(Window.orderBy(BATCH_COLUMN)))
+        again = so_far.filter("attempts > 1").withColumn("attempt", F.explode(F.sequence(F.lit(2), "attempts")))
+        return again.select(
+            F.row_number().over(Window.orderBy(BATCH_COLUMN, "attempt")).alias("restart_no"), F.to_date("first_record").alias("record_date"),
+            F.lit(1).cast("bigint").alias("batches_replayed"), F.col("rows").alias("rows_replayed"), "table_rows")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ridelake.session import scratch_path
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -24,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for one that the caller itself made in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 #: Marker file a completed table build leaves behind.
 DONE_MARKER = "_BUILD_DONE"
 
@@ -57,11 +65,11 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 def write_parquet_sized(df: DataFrame, path: str, n_files: int | None = None, mode: str = "overwrite",
                         compression: str | None = None, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet as ``n_files`` files (a shuffle when growing, a merge when shrinking)."""
-    out = df
-    if n_files:
-        out = df.coalesce(n_files) if n_files < df.rdd.getNumPartitions() else df.repartition(n_files)
-    writer = out.write.mode(mode)
+    """Write Parquet as exactly ``n_files`` files with equal numbers of rows, whatever values repeat.
+
+    Rows are dealt out in turn, not by a key.  Fewer rows than files leave some files out.
+    """
+    writer = (df.repartition(n_files) if n_files else df).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
@@ -107,6 +115,12 @@ def partition_stats(spark: SparkSession, path: str, partition_col: str) -> DataF
             .orderBy(F.col("total_rows").desc(), F.col(partition_col).asc()))
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet data files under a folder: path and length in bytes; no file is opened."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .load(path).select("path", "length"))
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                            partition_cols: Sequence[str] = ()) -> bool:
     """Create an empty typed Parquet table at ``path`` unless one exists; True when created."""
@@ -162,49 +176,52 @@ def merge_insert_new(spark: SparkSession, source: DataFrame, target_path: str, k
         new = source.join(existing, [partition_col, key], "left_anti")
     else:
         new = source.join(target.select(key).distinct(), [key], "left_anti")
-    writer = new.write.mode("append")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(target_path)
+        write_partitioned(new, target_path, [partition_col], tiebreak=[key], mode="append")
+    else:
+        new.write.mode("append").parquet(target_path)
     return new
 
 
 def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequence[str],
-                 staging_path: str, partition_col: str | None = None) -> None:
+                 partition_col: str | None = None) -> None:
     """Replace target rows whose ``keys`` match a source row, insert the rest, keep the others.
 
-    New source columns are added to the table (older rows read them as null).
-    The new content of the touched partitions is staged first, then written over
-    those partitions only; the partition column must follow from the key.
-    Duplicate source keys are refused.
+    The source is evaluated once, into a staging copy that goes when the merge is done.  If
+    no key is in the table yet, its rows are appended; else the new content of the touched
+    partitions is staged too and then written over those partitions only, so the partition
+    column must follow from the key.  New source columns are added to the table (older rows
+    read them as null).  Duplicate source keys are refused.
     """
-    dup = source.groupBy(*keys).count().filter("count > 1").limit(1).count()
-    if dup:
-        raise ValueError("merge_upsert: the source repeats a key")
-    if source.limit(1).count() == 0:
-        return
-    if not path_exists(spark, target_path):
-        writer = source.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    staging = scratch_path(spark, "merge")
+    try:
+        source.write.parquet(f"{staging}/source")
+        rows = spark.read.schema(source.schema).parquet(f"{staging}/source")
+        if not rows.groupBy(*keys).count().filter("count > 1").isEmpty():
+            raise ValueError("merge_upsert: the source repeats a key")
+        if rows.isEmpty():
+            return
+        if not path_exists(spark, target_path):
+            _write_partitions(rows, target_path, partition_col, "static")
+            return
+        target = spark.read.option("mergeSchema", "true").parquet(target_path)
         if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(target_path)
-        return
-    target = spark.read.option("mergeSchema", "true").parquet(target_path)
-    if partition_col:
-        touched = [r[0] for r in source.select(partition_col).distinct().collect()]
-        target = target.filter(F.col(partition_col).isin(touched))
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(source, allowMissingColumns=True)
-    writer = merged.write.mode("overwrite")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(staging_path)
-    staged = spark.read.schema(merged.schema).parquet(staging_path)
-    if partition_col:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(partition_col).parquet(target_path)
-    else:
-        staged.write.mode("overwrite").parquet(target_path)
+            touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+            target = target.filter(F.col(partition_col).isin(touched))
+        if target.join(rows.select(*keys), list(keys), "left_semi").isEmpty():
+            _write_partitions(rows, target_path, partition_col, mode="append")
+            return
+        merged = target.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows, allowMissingColumns=True)
+        merged.write.parquet(f"{staging}/merged")
+        _write_partitions(spark.read.schema(merged.schema).parquet(f"{staging}/merged"), target_path, partition_col,
+                          "dynamic" if partition_col else "static")
+    finally:
+        remove_folder(spark, staging)
+
+
+def _write_partitions(rows: DataFrame, path: str, partition_col: str | None, overwrite: str = "static", mode: str = "overwrite") -> None:
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
 
 
 def high_water_mark(target: DataFrame | None, ts_col: str):

@@ -109,21 +109,35 @@ def failing_rows(test: DataTest, built: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test kind {test.kind}")
 
 
+def _failures_in_scan(test: DataTest) -> F.Column | None:
+    """Failing rows of a test that looks at one row at a time, as an aggregate; None for other tests."""
+    value = F.col(test.columns[0])
+    if test.kind == "not_null":
+        return F.count_if(value.isNull())
+    if test.kind == "accepted_values":
+        return F.count_if(value.isNotNull() & ~value.isin(test.args["values"]))
+    return None
+
+
 def run_data_tests(built: dict[str, DataFrame], tests: list[DataTest] = DECLARED_TESTS) -> DataFrame:
-    """One row per test with its failure count and status, computed in a single job."""
+    """One row per test with its failure count and status, computed in a single job.
+
+    All tests of a model that look at one row at a time share one scan.
+    """
+    def outcome(test: DataTest, failures: F.Column) -> F.Column:
+        texts = {"test_name": test.name, "model": test.model, "test_type": test.kind, "column_name": ",".join(test.columns)}
+        return F.struct(*[F.lit(v).alias(k) for k, v in texts.items()], failures.cast("bigint").alias("failures"))
+
     parts = []
-    for test in tests:
-        rows = failing_rows(test, built)
-        if test.kind in ("unique", "unique_combination_of_columns"):
-            counted = rows.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures"))
-        elif test.kind == "accepted_values":
-            counted = rows.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures"))
-        else:
-            counted = rows.agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(counted.select(F.lit(test.name).alias("test_name"), F.lit(test.model).alias("model"),
-                                    F.lit(test.kind).alias("test_type"),
-                                    F.lit(",".join(test.columns)).alias("column_name"),
-                                    F.col("failures").cast("bigint").alias("failures")))
+    for model in dict.fromkeys(t.model for t in tests):
+        own = [t for t in tests if t.model == model]
+        scanned = [outcome(t, failures) for t in own if (failures := _failures_in_scan(t)) is not None]
+        if scanned:
+            parts.append(built[model].agg(F.array(*scanned).alias("tests")).select(F.inline("tests")))
+        for test in own:
+            if _failures_in_scan(test) is None:
+                failures = F.count(F.lit(1)) if test.kind == "relationships" else F.coalesce(F.sum("n_records"), F.lit(0))
+                parts.append(failing_rows(test, built).agg(outcome(test, failures).alias("test")).select("test.*"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

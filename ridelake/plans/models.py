@@ -126,6 +126,12 @@ def fct_trips_model(int_trips: DataFrame, zones: DataFrame) -> DataFrame:
     return fact.select(*FCT_TRIPS.fieldNames())
 
 
+def fct_trips_from_raw(green: DataFrame, yellow: DataFrame, payment_types: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trip fact straight from raw trips; a filter on pickup time reaches the raw scans."""
+    unioned = trips_unioned(stg_green(green), stg_yellow(yellow))
+    return fct_trips_model(int_trips_model(unioned, payment_types), zones)
+
+
 def dim_zones_model(zones: DataFrame) -> DataFrame:
     """Zone dimension: the lookup with its id renamed to location_id."""
     return zones.select(F.col("locationid").cast("int").alias("location_id"), "borough", "zone", "service_zone")
@@ -211,8 +217,7 @@ def run_fct_trips_incremental(spark: SparkSession, source_fact: DataFrame, table
     candidates = incremental_rows(source_fact, _latest_partition(spark, table_path), "pickup_datetime",
                                   lookback_seconds)
     staged = candidates.withColumn(FACT_PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
-    staging = f"{table_path}__staging/{scratch_path(spark, 'stage').rsplit('/', 1)[-1]}"
-    merge_upsert(spark, staged, table_path, ["trip_id"], staging, partition_col=FACT_PARTITION)
+    merge_upsert(spark, staged, table_path, ["trip_id"], partition_col=FACT_PARTITION)
     return spark.read.option("mergeSchema", "true").parquet(table_path).drop(FACT_PARTITION)
 
 

@@ -42,12 +42,12 @@ def test_upsert_replaces_and_adds_columns(spark, tmp_dir):
     spark.createDataFrame([(1, "a", "m1"), (2, "b", "m1"), (3, "c", "m2")], "k int, v string, p string") \
         .write.partitionBy("p").parquet(target)
     src = spark.createDataFrame([(2, "B", "m1", 1.0), (4, "d", "m2", 2.0)], "k int, v string, p string, extra double")
-    merge_upsert(spark, src, target, ["k"], f"{tmp_dir}/stage", partition_col="p")
+    merge_upsert(spark, src, target, ["k"], partition_col="p")
     got = sorted(tuple(r) for r in spark.read.option("mergeSchema", "true").parquet(target)
                  .select("k", "v", "extra", "p").collect())
     assert got == [(1, "a", None, "m1"), (2, "B", 1.0, "m1"), (3, "c", None, "m2"), (4, "d", 2.0, "m2")]
     with pytest.raises(ValueError):
-        merge_upsert(spark, src.unionByName(src), target, ["k"], f"{tmp_dir}/stage2", partition_col="p")
+        merge_upsert(spark, src.unionByName(src), target, ["k"], partition_col="p")
 
 
 def test_first_load_wins_equals_sequential_loads(spark):

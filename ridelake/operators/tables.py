@@ -197,16 +197,18 @@ def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys:
     try:
         source.write.parquet(f"{staging}/source")
         rows = spark.read.schema(source.schema).parquet(f"{staging}/source")
-        if not rows.groupBy(*keys).count().filter("count > 1").isEmpty():
-            raise ValueError("merge_upsert: the source repeats a key")
-        if rows.isEmpty():
+        part = F.col(partition_col) if partition_col else F.lit(None)
+        most, touched = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(part).alias("_part"))
+                         .agg(F.max("_n"), F.collect_set("_part")).first())
+        if most is None:
             return
+        if most > 1:
+            raise ValueError("merge_upsert: the source repeats a key")
         if not path_exists(spark, target_path):
             _write_partitions(rows, target_path, partition_col, "static")
             return
         target = spark.read.option("mergeSchema", "true").parquet(target_path)
         if partition_col:
-            touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
             target = target.filter(F.col(partition_col).isin(touched))
         if target.join(rows.select(*keys), list(keys), "left_semi").isEmpty():
             _write_partitions(rows, target_path, partition_col, mode="append")

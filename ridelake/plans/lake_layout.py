@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.tables import is_done, mark_done, partition_stats, source_stamp, write_partitioned
-from ridelake.session import named_path
+from ridelake.operators.tables import data_files, is_done, mark_done, partition_stats, source_stamp, write_parquet_sized, write_partitioned
+from ridelake.session import named_path, scratch_path
 from ridelake.sources.tables import read_table, table_path
 
 
@@ -111,3 +111,78 @@ SELECT count(*) AS trip_count FROM fhv_trips
 WHERE CAST(timezone('UTC', dropoff_datetime) AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2019-03-31'
   AND dispatching_base_num IN ('B03404', 'B00024', 'B00030')
 """
+
+
+# --- what partitioning saves -------------------------------------------------------------------
+
+def unpartitioned_copy(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Path of a plain copy of ``table``, written once per version of the source and reused after."""
+    path = named_path(spark, "layouts", f"{table}_unpartitioned", source_stamp(spark, table_path(data_dir, table)))
+    if not is_done(spark, path):
+        read_table(spark, data_dir, table).write.mode("overwrite").parquet(path)
+        mark_done(spark, path)
+    return path
+
+
+def opened_files(trips: DataFrame, day: F.Column, first: str, last: str) -> DataFrame:
+    """One row per file that a scan of ``trips`` opens, with the file's part of two answers.
+
+    Spark names the file beside every row it reads, so files that the scan leaves out do not
+    show.  The range picks the rows inside the aggregates: a filter there would hide opened
+    files without a matching row.  Returns size, rows, vendors in the range, and the range's
+    trips of vendor 1.
+    """
+    inside = day.between(F.lit(dt.date.fromisoformat(first)), F.lit(dt.date.fromisoformat(last)))
+    return trips.groupBy("_metadata.file_path").agg(
+        F.first("_metadata.file_size").alias("size"), F.count(F.lit(1)).alias("rows"),
+        F.collect_set(F.when(inside, F.col("VendorID"))).alias("vendors"), F.count_if(inside & (F.col("VendorID") == 1)).alias("vendor_1"))
+
+
+#: Name, first and last pickup date, and the part of ``opened_files`` that answers the query.
+RANGE_QUERIES = (("vendors", "2019-06-01", "2019-06-30", "array_sort(array_distinct(flatten(collect_list(vendors))))"),
+                 ("vendor_1_trips", "2019-06-01", "2020-12-31", "array(sum(vendor_1))"))
+
+
+def measured_queries(spark: SparkSession, layouts: dict[str, str]) -> DataFrame:
+    """Both range queries over both layouts: the files and bytes that each opened, and its answer."""
+    found = None
+    for layout, path in layouts.items():
+        trips = spark.read.parquet(path)
+        n_files, n_bytes = data_files(spark, path).agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+        for name, first, last, answer in RANGE_QUERIES:
+            if layout == "partitioned":
+                scan = opened_files(trips.filter(_date_range("pickup_date", first, last)), F.col("pickup_date"), first, last)
+            else:
+                scan = opened_files(trips, F.to_date("tpep_pickup_datetime"), first, last)
+            read = scan.agg(F.count(F.lit(1)).alias("files_read"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes_read"),
+                            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_in_files_read"), F.expr(answer).alias("answer"))
+            row = read.select(
+                F.lit(name).alias("query_name"), F.lit(layout).alias("layout"), F.lit(n_files).cast("bigint").alias("files_total"),
+                "files_read", F.lit(n_bytes).cast("bigint").alias("bytes_total"), "bytes_read", "rows_in_files_read", "answer")
+            found = row if found is None else found.union(row)
+    return found
+
+
+def partition_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes that two date-range queries open with and without day partitions."""
+    layouts = {"unpartitioned": unpartitioned_copy(spark, data_dir, "yellow_trips"),
+               "partitioned": day_partitioned_copy(spark, data_dir, "yellow_trips", "tpep_pickup_datetime", "pickup_date",
+                                                   "VendorID", "tpep_pickup_datetime")}
+    return measured_queries(spark, layouts).drop("answer")
+
+
+# --- a chosen number of files -------------------------------------------------------------------
+
+def rewritten_evenly(rows: DataFrame, path: str, n_files: int) -> DataFrame:
+    """Replace what ``path`` holds by the rows in ``n_files`` equal files, and read them back with their ``file_no``."""
+    spark = rows.sparkSession
+    write_parquet_sized(rows, path, n_files)
+    names = sorted(r[0].rsplit("/", 1)[-1] for r in data_files(spark, path).select("path").collect())
+    numbers = spark.createDataFrame(list(enumerate(names, 1)), "file_no int, file_name string")
+    back = spark.read.schema(rows.schema).parquet(path).select("*", F.col("_metadata.file_name").alias("file_name"))
+    return back.join(numbers, "file_name").select(*rows.columns, "file_no")
+
+
+def write_fhv_files(spark: SparkSession, data_dir: str, n_files: int = 24) -> DataFrame:
+    """All for-hire trips as ``n_files`` evenly filled files, and which file holds each trip."""
+    return rewritten_evenly(read_table(spark, data_dir, "fhv_trips"), scratch_path(spark, "fhv_files"), n_files)

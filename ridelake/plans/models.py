@@ -231,8 +231,7 @@ def _latest_partition(spark: SparkSession, table_path: str) -> DataFrame | None:
     months = [m for m in partition_values(spark, table_path, FACT_PARTITION) if not m.startswith("__")]
     if not months:
         return None
-    table = spark.read.option("mergeSchema", "true").parquet(table_path)
-    return table.filter(F.col(FACT_PARTITION) == max(months))
+    return spark.read.parquet(f"{table_path}/{FACT_PARTITION}={max(months)}")
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.stats import exact_median
-from ridelake.operators.tables import path_exists, source_stamp
+from ridelake.operators.tables import is_done, mark_done, source_stamp
 from ridelake.session import named_path, scratch_path
 from ridelake.sources.tables import read_table, table_path
 
@@ -57,13 +57,14 @@ def tip_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table from yellow trips and replace the stored one."""
     path = feature_table_path(spark, data_dir)
     tip_features(read_table(spark, data_dir, "yellow_trips")).write.mode("overwrite").parquet(path)
+    mark_done(spark, path)
     return spark.read.parquet(path)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows with a known label (the feature table, built if absent)."""
+    """Feature rows with a known label (the feature table, built unless a complete one is there)."""
     path = feature_table_path(spark, data_dir)
-    features = spark.read.parquet(path) if path_exists(spark, path) else tip_feature_table(spark, data_dir)
+    features = spark.read.parquet(path) if is_done(spark, path) else tip_feature_table(spark, data_dir)
     return features.filter(F.col(LABEL).isNotNull())
 
 
@@ -113,6 +114,7 @@ def model_path(spark: SparkSession, name: str) -> str:
 
 def save_model(model: PipelineModel, spark: SparkSession, name: str) -> None:
     model.write().overwrite().save(model_path(spark, name))
+    mark_done(spark, model_path(spark, name))
 
 
 def _metrics(scored: DataFrame, label: str, pred: str, train_mean: float) -> dict:
@@ -153,7 +155,7 @@ def tip_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_or_train(spark: SparkSession, data_dir: str, name: str | None = None) -> PipelineModel:
     name = name or default_model_name(spark, data_dir)
-    if not path_exists(spark, model_path(spark, name)):
+    if not is_done(spark, model_path(spark, name)):
         train_tip_model(spark, data_dir, name)
     return PipelineModel.load(model_path(spark, name))
 

@@ -99,10 +99,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     """
     laid = laid_out(df, partition_cols, cluster_cols, tiebreak, num_partitions)
     writer = laid.write.mode(mode).partitionBy(*partition_cols)
-    if mode == "overwrite" and not path_exists(df.sparkSession, path):
-        # A new table needs no per-partition staging and renames.
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    # In a table that exists, only the partitions written are replaced; a new one needs no staging for that.
+    exists = path_exists(df.sparkSession, path)
+    writer.option("partitionOverwriteMode", "dynamic" if exists else "static").parquet(path)
 
 
 def partition_stats(spark: SparkSession, path: str, partition_col: str) -> DataFrame:

@@ -15,9 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression takes most of the time that a long plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -36,8 +37,7 @@ def build_session(app_name: str = "ridelake", master: str | None = None,
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings to an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, DEFAULT_CONF[key])
+    spark.conf.set("spark.sql.session.timeZone", DEFAULT_CONF["spark.sql.session.timeZone"])
     # Listing a day-partitioned table is a distributed job; one task per core
     # group of folders, not one task per folder.
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",

@@ -30,9 +30,14 @@ def _number(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is one JSON object and nothing else: inside brackets it must be a list of one."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(alone, F.lit(False)) & F.json_object_keys(text).isNotNull()
+    """Whether the text is one JSON object and nothing else.
+
+    It must be the only item of a list and also the only field of an object: text that closes
+    the list to go on behind it, as in ``{}], [{}``, does not fit into the object.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_list & in_object, F.lit(False)) & F.json_object_keys(text).isNotNull()
 
 
 # --- ride events (JSON, epoch-millisecond pickup) ---------------------------------------------
@@ -46,19 +51,20 @@ def ride_event_columns(value: Column) -> dict[str, Column]:
 
     Numbers may arrive as JSON numbers or as numeric text; fractional epoch
     milliseconds are cut to whole milliseconds.  A record is undecodable when the
-    value is not a JSON object or the pickup zone or pickup time is missing or
-    not numeric.
+    value is not a JSON object or the pickup zone or pickup time is missing, not
+    numeric or too large for its type.
     """
     parsed = F.from_json(value, _RIDE_EVENT_TEXT)
     pu = _number(parsed["PULocationID"])
     ts = _number(parsed["tpep_pickup_datetime"])
+    zone, time = pu.try_cast("int"), ts.try_cast("bigint")
     return {
-        "PULocationID": pu.try_cast("int"),
+        "PULocationID": zone,
         "DOLocationID": _number(parsed["DOLocationID"]).try_cast("int"),
         "trip_distance": _number(parsed["trip_distance"]),
         "total_amount": _number(parsed["total_amount"]),
-        "event_timestamp": F.timestamp_millis(ts.try_cast("bigint")),
-        "decodable": is_json_object(value) & pu.isNotNull() & ts.isNotNull(),
+        "event_timestamp": F.timestamp_millis(time),
+        "decodable": is_json_object(value) & zone.isNotNull() & time.isNotNull(),
     }
 
 
@@ -171,17 +177,17 @@ def conform_versions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Version 1 names the vendor ``vendor_id`` (text); version 2 renames it
     ``vendorId`` (text) and may add ``pu_location_id`` (defaults to null).  A
     ``vendorId`` sent as a JSON number is the incompatible version and is set
-    aside with its offset, as is anything that is not a JSON object with a vendor.
+    aside with its offset, as is one of any other type and anything that is not a
+    JSON object with a vendor.
     """
     text = value_text()
     keys = F.when(is_json_object(text), F.json_object_keys(text))
     fields = F.from_json(text, "vendor_id string, vendorId string, passenger_count string, "
                                "trip_distance string, pu_location_id string")
     vendor_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.vendorId", "variant"))
-    numeric_vendor = F.coalesce(vendor_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
     has_v1 = F.array_contains(keys, "vendor_id")
     has_v2 = F.array_contains(keys, "vendorId")
-    version = (F.when(has_v1, F.lit(1)).when(has_v2 & ~numeric_vendor, F.lit(2)))
+    version = (F.when(has_v1, F.lit(1)).when(has_v2 & (vendor_type == "STRING"), F.lit(2)))
     tagged = messages.select(
         "partition", "offset", "topic", "timestamp", "value",
         version.alias("schema_version"),

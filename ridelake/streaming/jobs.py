@@ -64,11 +64,17 @@ def _run_upsert(stream: DataFrame, keys: list[str], label: str, spark: SparkSess
     table = UpsertTable(f"{base}/table", keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        if topic_key:
+        if not topic_key:
+            table.write_batch(batch, batch_id)
+            return
+        batch = batch.persist()  # the aggregate is computed once for the table and the topic
+        try:
+            table.write_batch(batch, batch_id)
             msgs = encode_json(batch, [F.col(c) for c in batch.columns], label, F.col(topic_key))
             (msgs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/topic"))
+        finally:
+            batch.unpersist()
 
     drain(start_query(stream, f"{base}/checkpoint", output_mode="update", foreach_batch=write,
                       available_now=available_now, processing_time=processing_time))
@@ -295,11 +301,15 @@ def ride_events_to_table(table: DedupAppendTable, quarantine: str):
     """foreachBatch body: decode, set undecodable records aside, append each record once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_ride_events(batch)
-        rows = good.withColumn("topic", F.lit("rides")).withColumnRenamed("event_timestamp", "pickup_datetime")
-        table.write_batch(rows.select("topic", "partition", "offset", *TABLE_COLUMNS), batch_id)
-        (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+        batch = batch.persist()  # read once for its offsets, its rows and its undecodable records
+        try:
+            good, bad = split_ride_events(batch)
+            rows = good.withColumn("topic", F.lit("rides")).withColumnRenamed("event_timestamp", "pickup_datetime")
+            table.write_batch(rows.select("topic", "partition", "offset", *TABLE_COLUMNS), batch_id)
+            (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
+        finally:
+            batch.unpersist()
 
     return write
 

@@ -121,7 +121,7 @@ k AS (SELECT *, CASE WHEN json_type(v) = 'OBJECT' THEN json_keys(v) END AS keys
 t AS (
   SELECT *, CASE WHEN list_contains(keys, 'vendor_id') THEN 1
                  WHEN list_contains(keys, 'vendorId')
-                      AND json_type(v, '$.vendorId') NOT IN ('BIGINT', 'UBIGINT') THEN 2 END AS schema_version
+                      AND json_type(v, '$.vendorId') = 'VARCHAR' THEN 2 END AS schema_version
   FROM k)
 SELECT "partition", "offset", schema_version,
        CASE WHEN schema_version = 1 THEN json_extract_string(v, '$.vendor_id')

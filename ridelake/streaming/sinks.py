@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.operators.tables import path_exists
+from ridelake.operators.tables import is_done, mark_done, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -67,29 +67,54 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> Data
 class UpsertTable:
     """A table keyed by ``keys`` that a streaming query updates batch by batch.
 
-    Each micro-batch's updated rows are stored under their batch id (a replay
-    overwrites the same partition); readers take, per key, the row of the
-    latest batch.  Stored this way, a batch never rewrites older data.
+    The table is a base and the changes since.  Each micro-batch's rows go to one of a fixed
+    ring of folders, so a replay rewrites the same folder; every ``merge_every`` batches the
+    changes are merged into a new base, before their folders are used again.  So the number of
+    files stays bounded however long the stream runs.  Readers take, per key, the row of the
+    latest batch.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], merge_every: int = 50):
         self.path = path
         self.keys = list(keys)
+        self.merge_every = merge_every
         self.schema: T.StructType | None = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         self.schema = stamped.schema
-        (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(self.path))
+        stamped.write.mode("overwrite").parquet(f"{self.path}/changes/slot={batch_id % (2 * self.merge_every)}")
+        if (batch_id + 1) % self.merge_every == 0:
+            self._merge(batch.sparkSession, batch_id)
+
+    def _merge(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the table up to ``batch_id`` as the new base, beside the one before it."""
+        merged, base = self._base(spark)
+        if merged < batch_id:
+            folder = f"{self.path}/base/{batch_id // self.merge_every % 2}"
+            self._latest(spark, merged, base).withColumn("merged", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(folder)
+            mark_done(spark, folder)
+
+    def _base(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
+        """The newest complete base, and the last batch that it holds."""
+        found: list[tuple[int, DataFrame | None]] = [(-1, None)]
+        for folder in (f"{self.path}/base/0", f"{self.path}/base/1"):
+            if is_done(spark, folder):
+                rows = spark.read.parquet(folder)
+                merged = rows.agg(F.max("merged")).first()[0]
+                found.append((-1 if merged is None else merged, rows.drop("merged")))
+        return max(found, key=lambda f: f[0])
+
+    def _latest(self, spark: SparkSession, merged: int, base: DataFrame | None) -> DataFrame:
+        rows = _stored(spark, f"{self.path}/changes", self.schema).drop("slot").filter(F.col(BATCH_COLUMN) > merged)
+        rows = rows if base is None else rows.unionByName(base)
+        values = [c for c in rows.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row per key."""
-        rows = _stored(spark, self.path, self.schema)
-        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        return self._latest(spark, *self._base(spark)).drop(BATCH_COLUMN)
 
 
 class DedupAppendTable:

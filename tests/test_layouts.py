@@ -33,9 +33,9 @@ def test_partitioned_queries_open_only_their_days(spark, sf):
 
 def test_layouts_answer_alike_and_unread_files_do_not_count(spark, tmp_dir):
     """A file without a row in the range counts as opened where nothing rules it out beforehand."""
-    trips = spark.sql("""SELECT timestamp'2018-03-01 10:00:00' + make_dt_interval(int(100 * id)) AS tpep_pickup_datetime,
+    trips = spark.sql("""SELECT timestamp'2018-03-01 10:00:00' + make_dt_interval(int(80 * id)) AS tpep_pickup_datetime,
                                 int(id % 3) AS VendorID FROM range(12)""").withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
-    trips.repartition(12, "tpep_pickup_datetime").write.parquet(f"{tmp_dir}/plain")
+    trips.repartition(6).write.parquet(f"{tmp_dir}/plain")
     trips.write.partitionBy("pickup_date").parquet(f"{tmp_dir}/days")
     found = lake_layout.measured_queries(spark, {"unpartitioned": f"{tmp_dir}/plain", "partitioned": f"{tmp_dir}/days"}).collect()
     rows = {(r.query_name, r.layout): r for r in found}

@@ -186,3 +186,10 @@ def test_embedded_passages_have_a_vector_each(spark, tiny, tmp_dir):
     for _ in range(2):  # the second run replaces the first one's table
         found = retrieval.embed_passages(spark, tiny, table_path=f"{tmp_dir}/vectors")
         assert found.count() == found.filter("embedding is not null").count() == n
+
+
+def test_features_left_half_written_are_built_again(spark, tiny):
+    """A write that broke off leaves a folder without the mark of a finished one."""
+    path = tips.feature_table_path(spark, tiny)
+    spark.createDataFrame([(1,)], "made_up int").write.mode("overwrite").parquet(path)
+    assert set(tips.FEATURE_COLUMNS) <= set(tips.training_rows(spark, tiny).columns)

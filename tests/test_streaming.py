@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.schemas import MESSAGE
@@ -291,3 +292,37 @@ def test_changelog_stream_matches_batch_on_lake_records(spark, sf, tmp_dir):
     want = sorted(map(tuple, jobs.count_changelog(spark.read.parquet(path).filter("topic = 'rides_json'")).collect()),
                   key=str)
     assert got == want and len(got) > 0
+
+
+def test_keyed_table_stays_small_however_many_batches(spark, tmp_dir):
+    """Every batch changes one of five keys; batches run again after a stop change nothing."""
+    def batch(i: int):
+        return spark.createDataFrame([(i % 5, i)], "k int, n bigint").coalesce(1)
+
+    sizes = []
+    for i in range(40):
+        # A restart brings a new object every ten batches, and replays the last batch.
+        table = jobs.UpsertTable(f"{tmp_dir}/u", ["k"], merge_every=4) if i % 10 == 0 else table
+        if i % 10 == 0 and i:
+            table.write_batch(batch(i - 1), i - 1)
+        table.write_batch(batch(i), i)
+        if i in (2, 3, 7, 19, 20, 39):
+            assert sorted(map(tuple, table.read(spark).collect())) == sorted({j % 5: j for j in range(i + 1)}.items())
+        sizes.append(sum(f.endswith(".parquet") for _, _, files in os.walk(f"{tmp_dir}/u") for f in files))
+    assert max(sizes[20:]) <= max(sizes[8:20])
+
+
+@pytest.mark.parametrize("value", ['{"vendorId": true}', '{"vendorId": {"a": 1}}', '{"vendorId": 7}', '{"vendorId": null}', "[]", "7",
+                                   '{"vendorId": "1"}], [{"vendorId": "2"}', '{"vendorId": "1"}, "b": {"vendorId": "2"}', '{"vendorId": "1"} x'])
+def test_records_of_no_known_version_are_set_aside(spark, value):
+    good, aside = codecs.conform_versions(spark.createDataFrame([msg("ride_records", None, value, T0, 0, 1)], MESSAGE))
+    assert good.count() == 0 and aside.count() == 1
+
+
+@pytest.mark.parametrize("zone,pickup", [(3_000_000_000, 1578268965891), (7, 10**30), (None, 1578268965891)])
+def test_ride_events_that_no_column_can_hold_are_set_aside(spark, zone, pickup):
+    value = json.dumps({"PULocationID": zone, "tpep_pickup_datetime": pickup})
+    two = value + "], [" + json.dumps({"PULocationID": 1, "tpep_pickup_datetime": 1578268965891})
+    rows = [msg("rides", None, v, T0, 0, i) for i, v in enumerate([value, two])]
+    good, bad = codecs.split_ride_events(spark.createDataFrame(rows, MESSAGE))
+    assert good.count() == 0 and bad.count() == 2

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import stored
-from ridelake.llm.texts import CHUNK_BYTES, chunks, mix, span_hashes, utf8
+from ridelake.llm.texts import chunks, mix, span_hashes, utf8
 from ridelake.session import ship_package
 from ridelake.sources.tables import read_table
 
@@ -27,15 +27,18 @@ SEGMENT_BITS, SLOTS_A_BIT = 22, 32
 PIECE_ENDS, WORD_ENDS = b".,;:!?\n\x0b\x0c\r", b" \t"
 PIECE_END = re.compile(f"[{PIECE_ENDS.decode()}]")
 
+#: Bytes of text whose words and their hashes a task holds at once.
+SLICE_BYTES = 1 << 20
+
 FILTER_ROWS = "segment int, slots binary, counts binary"
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of bounded size: a very long text comes in several, cut where a piece ends."""
-    for batch in chunks(batches):
+    for batch in chunks(batches, SLICE_BYTES):
         text = batch.column("text")[0].as_py() if batch.num_rows == 1 else None
         start = 0
-        while text and len(text) - start > CHUNK_BYTES and (end := PIECE_END.search(text, start + CHUNK_BYTES)):
+        while text and len(text) - start > SLICE_BYTES and (end := PIECE_END.search(text, start + SLICE_BYTES)):
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([text[start:end.end()]])], ["lang", "text"])
             start = end.end()
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([text[start:]])], ["lang", "text"]) if start else batch
@@ -137,7 +140,7 @@ def frequent_filter(docs: DataFrame, least: int) -> np.ndarray:
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
     """A filter that holds all the given phrases (lang, phrase), which have one length in words."""
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, SLICE_BYTES):
             words = Words(batch)
             size = len(words.one) // batch.num_rows
             yield slot_rows(words.runs(size)[0][::size], 1)

@@ -69,7 +69,7 @@ def test_no_rows(spark):
 
 
 def test_very_long_texts_are_read_in_slices(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "CHUNK_BYTES", 50)
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 50)
     import pyarrow as pa
     text = "one two. three\nfour five six, " * 20
     batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], ["lang", "text"])

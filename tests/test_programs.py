@@ -10,7 +10,7 @@ import pytest
 
 from oracle import assert_same
 from ridelake.schemas import MESSAGE
-from ridelake.streaming import jobs, programs
+from ridelake.streaming import programs
 
 START = dt.datetime(2020, 1, 6, 8, tzinfo=dt.timezone.utc)
 CASES = [(programs.ride_stream_program, programs.RIDE_STREAM_PROGRAM_SQL), (programs.zone_pickup_streaks, programs.ZONE_PICKUP_STREAKS_SQL)]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.tables import remove_folder
 from ridelake.session import scratch_path
 
 #: Rows of one bucket that are compared inside one task; larger buckets are split into pairs of blocks.
@@ -41,25 +44,43 @@ def split_buckets(rows: DataFrame, rows_per_block: int = BLOCK_ROWS) -> DataFram
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every node of the links (a, b): (node, component).
 
-    In each step every node keeps the link to its smallest neighbour and hands its links to
-    other smaller nodes down to that neighbour, until each node has one parent; roots are
-    then found by doubling.  Each step is an aggregate and a join over all links, written to
-    the shared folder.  Nodes without a link to another node are not returned.
+    Each round has two halves.  First the lower end of every link moves on to that node's own
+    smallest neighbour; then every node keeps the link to its smallest neighbour and hands its
+    other links down to that neighbour.  Paths shorten by a factor in each round, so a chain
+    of 10,000 nodes takes about ten.  Once each node has one parent, roots are found by
+    doubling.  Every round is written to the shared folder and replaces the one before.
+    Nodes without a link to another node are not returned.
     """
+    spark = links.sparkSession
+    folder = scratch_path(spark, "components")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
-    while True:
-        down = stored(down, "links")
-        lowest = stored(down.groupBy("a").agg(F.min("b").alias("parent"), F.count("*").alias("n")), "parents")
+    for turn in count():
+        down = saved(down, f"links-{turn}")
+        lowest = saved(down.groupBy("a").agg(F.min("b").alias("parent"), F.count("*").alias("n")), f"parents-{turn}")
+        if turn:
+            remove_folder(spark, f"{folder}/links-{turn - 1}")
+            remove_folder(spark, f"{folder}/parents-{turn - 1}")
         if lowest.filter("n > 1").isEmpty():
             break
-        handed = down.join(lowest, "a").filter("b > parent").select(F.col("b").alias("a"), F.col("parent").alias("b"))
-        down = handed.union(lowest.select("a", "parent")).distinct()
-    tree = lowest.select("a", "parent")
-    while True:
+        below = lowest.select(F.col("a").alias("_b"), F.col("parent").alias("_below"))
+        moved = down.join(below, F.col("b") == F.col("_b"), "left").select("a", F.coalesce("_below", "b").alias("b"))
+        least = moved.groupBy("a").agg(F.min("b").alias("parent"))
+        handed = moved.join(least, "a").filter("b > parent").select(F.col("b").alias("a"), F.col("parent").alias("b"))
+        down = handed.union(least).distinct()
+
+    tree, last = lowest.select("a", "parent"), [f"{folder}/links-{turn}", f"{folder}/parents-{turn}"]
+    for turn in count():
         up = tree.select(F.col("a").alias("_a"), F.col("parent").alias("_up"))
-        jumped = stored(tree.join(up, F.col("parent") == F.col("_a"), "left")
-                        .select("a", F.coalesce("_up", "parent").alias("parent"), F.col("_up").isNotNull().alias("moved")), "tree")
-        tree = jumped.select("a", "parent")
+        jumped = saved(tree.join(up, F.col("parent") == F.col("_a"), "left")
+                       .select("a", F.coalesce("_up", "parent").alias("parent"), F.col("_up").isNotNull().alias("moved")), f"tree-{turn}")
+        for path in last:
+            remove_folder(spark, path)
+        tree, last = jumped.select("a", "parent"), [f"{folder}/tree-{turn}"]
         if jumped.filter("moved").isEmpty():
             break
     roots = tree.select(F.col("parent").alias("a"), "parent").distinct()

@@ -13,8 +13,19 @@ from ridelake.sources.tables import read_table
 #: (verdict, host/path): a rule fits its host, all subdomains, and paths that begin with its path.
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
-#: For addresses that no rule fits, with ``*`` for any characters: pages that hold no prose.
-PATTERNS = [("block", "*/cgi-bin/"), ("block", "*/login/"), ("block", "*/wp-admin/"), ("block", "*/search/"), ("block", "*/checkout/")]
+#: Folders of pages that hold no prose: accounts, shops, searches, feeds and programs.
+FOLDERS = """account admin basket calendar captcha cart cgi-bin checkout dashboard feed forgot-password login logout my-account oauth order
+password register rss search settings share signin signout signup sitemap subscribe unsubscribe upload uploads wishlist wp-admin
+wp-content wp-includes wp-json""".split()
+
+#: Files that hold no prose, by the end of their name.
+FILES = "apk avi bmp css csv dmg exe gif gz ico iso jpeg jpg js json mov mp3 mp4 mpeg png rar rss svg tar tif tiff ttf wav webm webp woff xls xlsx xml zip".split()
+
+#: For addresses that no rule fits, with ``*`` for any characters and ``|`` for the end.
+PATTERNS = [*[("block", f"*/{name}/") for name in FOLDERS], *[("block", f"*.{name}|") for name in FILES]]
+
+#: Rules up to which every task gets the whole index; each takes about 200 bytes.
+SHARED_RULES = 50_000
 
 CAPITALS = "".join(map(chr, range(65, 91)))
 
@@ -22,11 +33,12 @@ CAPITALS = "".join(map(chr, range(65, 91)))
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]], patterns: Sequence[tuple[str, str]]) -> DataFrame:
     """(rule, verdict, listed, regex, token): a row for each token that every fitting address holds whole.
 
-    A rule without such a token has the empty one, which every address has.
+    A rule without such a token has the empty one, which every address has.  In a rule ``*``
+    stands for any characters and a closing ``|`` for the end of the address.
     """
     rows = [(text, verdict, True) for verdict, text in rules] + [(text, verdict, False) for verdict, text in patterns]
     table = spark.createDataFrame(rows, "rule string, verdict string, listed boolean")
-    literal = F.regexp_replace("rule", r"([\p{Punct}&&[^*]])", r"\\$1")
+    literal = F.regexp_replace(F.regexp_replace("rule", r"([\p{Punct}&&[^*]])", r"\\$1"), r"\\\|$", r"\$")
     whole = F.regexp_extract_all("rule", F.lit(r"(?<![*0-9A-Za-z])[0-9A-Za-z]+(?=[^*0-9A-Za-z])"), F.lit(0))
     return table.select("*", F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), F.replace(literal, F.lit("*"), F.lit(".*"))).alias("regex"),
                         F.explode(F.when(F.size(whole) > 0, whole).otherwise(F.array(F.lit("")))).alias("token"))
@@ -43,7 +55,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], patterns: Seq
 
     Each distinct address is judged once.  A rule is filed under the token that the fewest
     addresses hold; addresses fetch the rules filed under their own tokens, and only those
-    run their regular expressions.
+    run their regular expressions.  Up to ``SHARED_RULES`` rules are sent to every task, so the
+    tokens of addresses stay where they are; more are joined with them.
     """
     whole = F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), "://([^?#]*)", 1)
     host, path = (lambda a: F.regexp_extract(a, "^[^/]*", 0)), (lambda a: F.regexp_replace(a, "^[^/]*", ""))
@@ -55,11 +68,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], patterns: Seq
     tokens = F.array_distinct(F.concat(F.regexp_extract_all("address", F.lit("[0-9A-Za-z]+"), F.lit(0)), F.array(F.lit(""))))
     words = addresses.select("address", F.explode(tokens).alias("token"))
     table = rule_table(pages.sparkSession, rules, patterns)
-    frequency = words.join(table.select("token").distinct(), "token").groupBy("token").count()
+    shared = F.broadcast if len(rules) + len(patterns) <= SHARED_RULES else (lambda df: df)
+    frequency = words.join(shared(table.select("token").distinct()), "token").groupBy("token").count()
     index = (table.join(frequency, "token", "left").groupBy("rule", "verdict", "listed", "regex")
              .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).getField("token").alias("token")))
     rank = F.struct("listed", F.length("rule"), F.instr("rule", "/"), "rule", "verdict")
-    judged = stored(words.join(index, "token").filter(F.rlike("address", F.col("regex")))
+    judged = stored(words.join(shared(index), "token").filter(F.rlike("address", F.col("regex")))
                     .groupBy("address").agg(F.max(rank).alias("best")), "verdicts")
 
     found = rows.join(judged.withColumnRenamed("address", "_address"), F.col("address") == F.col("_address"), "left")

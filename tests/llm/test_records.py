@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -17,6 +18,8 @@ from ridelake.llm import urls, vectors
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
     ("http://shop.net/FR/", "shop.net", "/FR/", None, "allow"), ("http://shop.net/fr/?q", "shop.net", "/fr/", "net/fr/", "block"),
     ("http://a.com", "a.com", "", None, "allow"), ("http://a.org/login/x", "a.org", "/login/x", None, "block"),
+    ("http://a.org/x/b.JPG", "a.org", "/x/b.JPG", None, "allow"), ("http://a.org/x/b.jpg?w=3", "a.org", "/x/b.jpg", None, "block"),
+    ("http://a.org/b.jpg/x", "a.org", "/b.jpg/x", None, "allow"), ("http://jpg.org/jpg", "jpg.org", "/jpg", None, "allow"),
     ("mailto:x", "", "", None, "allow"), (None, "", "", None, "allow"), ("x://a.org/?u=http://b.com/", "a.org", "/", None, "allow")])
 def test_url_verdicts(spark, url, host, path, rule, verdict):
     pages = spark.createDataFrame([(1, url, "kept"), (1, url, "kept")], "page_id long, url string, token string")
@@ -24,6 +27,29 @@ def test_url_verdicts(spark, url, host, path, rule, verdict):
     assert [tuple(r) for r in found] == [(host, path, rule, verdict, "kept")] * 2
 
 
+def brute_verdict(url: str) -> tuple[str | None, str]:
+    """The verdict of trying every rule and pattern in turn."""
+    address = re.match("[^?#]*", url.split("://", 1)[1]).group()
+    host, _, path = address.partition("/")
+    fitting = [(len(rule), rule, verdict) for verdict, rule in urls.RULES for own, _, folder in [rule.partition("/")]
+               if f".{host.lower()}".endswith(f".{own}") and f"/{path}".startswith(f"/{folder}") and "/" in address]
+    if fitting:
+        return max(fitting)[1:]
+    listed = any(f"/{name}/" in f"/{path}" for name in urls.FOLDERS) or any(address.endswith(f".{name}") for name in urls.FILES)
+    return None, "block" if listed else "allow"
+
+
+@pytest.mark.parametrize("shared", [urls.SHARED_RULES, 0])
+def test_verdicts_match_trying_every_rule(spark, monkeypatch, shared):
+    monkeypatch.setattr(urls, "SHARED_RULES", shared)
+    random = np.random.default_rng(4)
+    hosts = ["example.com", "www.example.com", "a.www.Example.com", "b.net", "c.d.net", "e.org", "notexample.com"]
+    parts = ["en", "es", "fr", "cart", "wp-admin", "login", "loginx", "7", "b.png", "b.pngs", "feed"]
+    made = [f"http://{random.choice(hosts)}/{'/'.join(random.choice(parts, random.integers(1, 4)))}{random.choice(['', '/', '?a=/cart/'])}" for _ in range(600)]
+    found = urls.judge_urls(spark.createDataFrame([(u,) for u in made], "url string"), urls.RULES, urls.PATTERNS).collect()
+    assert sorted((r.url, r.rule or "", r.verdict) for r in found) == sorted((u, rule or "", v) for u in made for rule, v in [brute_verdict(u)])
+
+
 def test_no_pages_and_no_rules(spark):
     assert urls.judge_urls(spark.createDataFrame([], "url string"), urls.RULES).count() == 0
     assert urls.judge_urls(spark.createDataFrame([("http://a.b/",)], "url string"), []).first().verdict == "allow"

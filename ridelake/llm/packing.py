@@ -41,41 +41,61 @@ class Run(NamedTuple):
     offset: int
 
 
-def fillings(largest: int, counts: dict[int, int], room: int, keep: int = 8) -> list[tuple[int, ...]]:
-    """The least wasteful sets of lengths to put beside the largest, dominated ones left out.
+def fillings(largest: int, counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+    """All undominated sets of lengths to put beside the largest, from the least waste on, made as they are asked for.
 
-    A filling is dominated if one of its pieces could give way to a larger one that is there
-    and fits, so from the third piece on every filling takes the largest that fits.
+    A filling is dominated if a spare piece fits into its waste, or could take the place of
+    a smaller one in it.
     """
-    sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
-    if not sizes:
-        return [()]
-    best = np.zeros(room + 1, np.int64)
-    best[sizes] = sizes
-    np.maximum.accumulate(best, out=best)
-    found: dict[tuple[int, ...], int] = {}
-
-    def enough(filling: tuple[int, ...]) -> bool:
-        return all(filling.count(s) + (s == largest) <= counts[s] for s in set(filling))
-
-    def add(filling: tuple[int, ...]) -> None:
-        while (more := int(best[room - sum(filling)])) and enough((*filling, more)):
-            filling = (*filling, more)
-        if enough(filling := tuple(sorted(filling, reverse=True))):
-            found[filling] = room - sum(filling)
-
-    for a in sizes:
-        add((a,))
-        if b := int(best[room - a]):
-            add((a, b))
-        if found and min(found.values()) == 0 and len(found) >= keep:
-            break
-    if min(found.values(), default=1):
-        for a in sizes[::max(1, len(sizes) // 32)]:
-            for b in sizes:
-                if b <= a and a + b < room and (c := int(best[room - a - b])):
-                    add((a, b, c))
-    return sorted(found, key=lambda f: (found[f], len(f), f))[:keep] or [()]
+    spare = {s: n - (s == largest) for s, n in counts.items() if s <= room and n > (s == largest)}
+    sizes = sorted(spare, reverse=True)
+    # Bit t of sums[i]: pieces of the lengths from the i-th on can add up to t.
+    sums, mask = [1], (1 << (room + 1)) - 1
+    for size in reversed(sizes):
+        reached, left, share = sums[-1], min(spare[size], room // size), 1
+        while left:
+            share = min(share, left)
+            reached |= reached << size * share & mask
+            left, share = left - share, share * 2
+        sums.append(reached)
+    sums.reverse()
+
+    def exact(i: int, target: int, waste: int, free: int) -> Iterator[tuple[int, ...]]:
+        """Fillings of this sum from the i-th length on; ``free`` is the smallest larger length with a spare piece."""
+        if not target:
+            rest = next((s for s in reversed(sizes[i:])), free)
+            if rest > waste:
+                yield ()
+            return
+        while i < len(sizes) and sums[i] >> target & 1:
+            size = sizes[i]
+            if free - size > waste:
+                for n in range(min(spare[size], target // size), 0, -1):
+                    if sums[i + 1] >> target - n * size & 1:
+                        for more in exact(i + 1, target - n * size, waste, size if n < spare[size] else free):
+                            yield (size,) * n + more
+            i, free = i + 1, size
+
+    for waste in range(room + 1):
+        if sums[0] >> room - waste & 1:
+            yield from exact(0, room - waste, waste, 2 * room + 1)
+
+
+def fewest_bins(counts: dict[int, int], capacity: int) -> int:
+    """A number of bins that no packing can go below.
+
+    Pieces over half a bin need one each.  For every length k, pieces of k or more that are
+    no longer than half a bin only fit beside large ones that leave k or more free.
+    """
+    sizes = np.arange(capacity + 1)
+    number = np.array([counts.get(s, 0) for s in range(capacity + 1)], np.int64)
+    many, total = np.concatenate(([0], np.cumsum(number))), np.concatenate(([0], np.cumsum(number * sizes)))
+    half, least = capacity // 2 + 1, -(-int(total[-1]) // capacity)
+    for k in range(1, half):
+        beside = int(many[capacity - k + 1] - many[half]) * capacity - int(total[capacity - k + 1] - total[half])
+        small = int(total[half] - total[k])
+        least = max(least, int(many[-1] - many[half]) + max(0, -(-(small - beside) // capacity)))
+    return least
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -113,13 +133,14 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...
 def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``counts[length]`` pieces of each length: patterns of lengths, and how many bins use each.
 
-    Bin completion: the largest piece left opens a bin, its undominated fillings are tried
-    from the least waste on, and a branch ends once its waste rules out fewer bins than the
+    Bin completion: the largest piece left opens a bin, all its undominated fillings are
+    tried from the least waste on, and a branch ends once its waste rules out fewer bins than the
     best packing so far, at first the best fit.  A filling is used for as many bins at once as the counts allow, so
-    the work depends on the number of lengths, not on the number of pieces.
+    the work depends on the number of lengths, not on the number of pieces.  The search ends
+    at a packing that provably is the smallest, or after ``steps`` fillings.
     """
     total = sum(s * n for s, n in counts.items())
-    bound, best = -(-total // capacity), best_fit(counts, capacity)
+    bound, best = fewest_bins(counts, capacity), best_fit(counts, capacity)
     used = sum(n for _, n in best)
     left, packed, waste, bins, tried = dict(counts), [], 0, 0, 0
     choices: list[Iterator[tuple[int, ...]]] = []
@@ -130,7 +151,7 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int =
                 best, used = list(packed), bins
         elif waste <= (used - 1) * capacity - total:
             if len(choices) == len(packed):
-                choices.append(iter(fillings(largest, left, capacity - largest)))
+                choices.append(fillings(largest, dict(left), capacity - largest))
             filling = next(choices[-1], None)
             if filling is not None:
                 pattern = (largest, *filling)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,50 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.licence_texts import FORMS, NOTICES, OTHERS, SHORT_NOTICES
 from ridelake.llm.texts import chunks, id_and_text, mix, shingle_hashes, utf8, word_hashes
 from ridelake.session import ship_package
 from ridelake.sources.tables import read_table
 
-#: Usual notices of each licence family, in their public wording.
-NOTICES = {
-    "Apache": ["Licensed under the Apache License, Version 2.0.",
-               "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-               "Released under the Apache License 2.0."],
-    "BSD": ["Released under the BSD 3-Clause License.", "This project is licensed under the BSD License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
-    "CC BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC BY-NC": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-                 "Text is available under the Creative Commons Attribution-ShareAlike License"],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.", "Released under the GNU General Public License version 2 or later.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-            "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1.", "Released under the GNU Lesser General Public License version 3."],
-    "MIT": ["Released under the MIT License.", "This project is licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."],
-    "Public domain": ["This work has been dedicated to the public domain.", "This is free and unencumbered software released into the public domain."],
-}
-
-#: Notices that are a whole line by themselves, too short to share shingles with others.
-SHORT_NOTICES = {
-    "Apache": ["Apache License", "Apache License 2.0", "Apache License, Version 2.0", "Apache-2.0", "License: Apache-2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "License: BSD", "SPDX-License-Identifier: BSD-2-Clause",
-            "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC BY": ["CC BY 4.0", "License: CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0"],
-    "CC BY-NC": ["CC BY-NC 4.0", "License: CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"],
-    "CC BY-SA": ["CC BY-SA 4.0", "License: CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
-    "GPL": ["GNU General Public License", "GNU GPL", "GPLv2", "GPLv3", "License: GPL",
-            *[f"SPDX-License-Identifier: GPL-{v}.0-{x}" for v in (2, 3) for x in ("only", "or-later")]],
-    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "License: LGPL",
-             *[f"SPDX-License-Identifier: LGPL-{v}-{x}" for v in ("2.1", "3.0") for x in ("only", "or-later")]],
-    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "License: MIT", "MIT licensed", "SPDX-License-Identifier: MIT"],
-    "MPL": ["Mozilla Public License", "Mozilla Public License 2.0", "MPL 2.0", "License: MPL-2.0", "SPDX-License-Identifier: MPL-2.0"],
-    "Public domain": ["Public domain", "License: Public domain", "SPDX-License-Identifier: Unlicense", "SPDX-License-Identifier: CC0-1.0"],
-}
-
-#: What the classifier says of a paragraph that is no licence notice, and of a notice that no template confirms.
+#: What the classifier says of a paragraph that is no licence notice, and of a notice of some other licence.
 NONE, UNKNOWN = "none", "unknown"
 
 #: Paragraphs sampled from the corpus as examples without a licence, and their greatest length.
@@ -61,7 +24,8 @@ SAMPLE_ROWS, SAMPLE_CHARS = 2000, 2000
 #: Buckets of the hashed word n-grams, their lengths, and the words to a shingle when templates are compared.
 BUCKETS, ORDERS, SHINGLE = 1 << 15, (1, 2), 5
 
-LEAST_PROBABILITY, LEAST_SIMILARITY = 0.5, 0.8
+#: Least probability of a notice that a template confirms and of one that none does, and least similarity to a template.
+LEAST_PROBABILITY, LEAST_UNKNOWN, LEAST_SIMILARITY = 0.5, 0.85, 0.8
 
 
 def paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,50 +51,66 @@ class Classifier:
         return (buckets[order] % np.uint64(BUCKETS)).astype(np.int64), np.searchsorted(rows[order], np.arange(len(lines))), np.diff(first)
 
     def logits(self, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
-        sums = np.zeros((len(buckets) + 1, len(self.names)), np.float64)
-        np.cumsum(self.weights[buckets], axis=0, out=sums[1:])
-        return (sums[first[1:]] - sums[first[:-1]]) / np.sqrt(np.maximum(np.diff(first), 1))[:, None] + self.bias
+        sums = np.zeros((len(first) - 1, len(self.names)), np.float32)
+        some = np.flatnonzero(np.diff(first))
+        # A bounded number of n-grams at once; a longer line is taken alone.
+        start = 0
+        while start < len(some):
+            stop = max(start + 1, int(np.searchsorted(first[some + 1], first[some[start]] + (1 << 16), "right")))
+            low, high = first[some[start]], first[some[stop - 1] + 1]
+            sums[some[start:stop]] = np.add.reduceat(self.weights[buckets[low:high]], first[some[start:stop]] - low, axis=0)
+            start = stop
+        return sums / np.sqrt(np.maximum(np.diff(first), 1))[:, None] + self.bias
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         odds = np.exp((logits - logits.max(axis=1, keepdims=True)) / self.temperature)
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def fit(self, texts: list[str], labels: list[str], steps: int = 100, rate: float = 4.0, decay: float = 1e-4) -> None:
-        """Learn from three of four examples and set the temperature by the others."""
-        data, lines = utf8(pa.array([t.replace("\n", " ") for t in texts], pa.string()))
-        buckets, first, _ = self.features(data, lines)
-        truth = np.eye(len(self.names))[[self.names.index(x) for x in labels]]
-        learn = np.arange(len(texts)) % 4 != 3
-        size, count = np.sqrt(np.maximum(np.diff(first), 1)), np.maximum(truth[learn].sum(axis=0), 1)
-        share = learn * (truth / count).sum(axis=1) / len(self.names)
-        row, speed = np.repeat(np.arange(len(texts)), np.diff(first)), np.zeros_like(self.weights)
-        for _ in range(steps):
+    def fit(self, texts: list[str], labels: list[str], held: list[bool], steps: int = 160, rate: float = 4.0, decay: float = 1e-4) -> None:
+        """Learn from the examples that are not held back, an eighth a step, and set the temperature by those that are."""
+        parts, rows = 8, np.random.default_rng(0).permutation(np.flatnonzero(~np.array(held)))
+        batches = [self._examples([texts[i] for i in rows[k::parts]], [labels[i] for i in rows[k::parts]]) for k in range(parts)]
+        speed = np.zeros_like(self.weights)
+        for step in range(steps):
+            buckets, first, truth = batches[step % parts]
+            share = (truth / np.maximum(truth.sum(axis=0), 1)).sum(axis=1) / len(self.names)
             error = (self.probabilities(self.logits(buckets, first)) - truth) * share[:, None]
-            scaled = error / size[:, None]
-            step = np.stack([np.bincount(buckets, scaled[row, k], BUCKETS) for k in range(len(self.names))], 1)
-            speed = 0.9 * speed + step + decay * self.weights
+            scaled = error / np.sqrt(np.maximum(np.diff(first), 1))[:, None]
+            row = np.repeat(np.arange(len(truth)), np.diff(first))
+            speed = 0.9 * speed + np.stack([np.bincount(buckets, scaled[row, k], BUCKETS) for k in range(len(self.names))], 1) + decay * self.weights
             self.weights -= (rate * speed).astype(np.float32)
             self.bias -= (rate * error.sum(axis=0)).astype(np.float32)
-        logits, losses = self.logits(buckets, first)[~learn], {}
+        buckets, first, truth = self._examples([t for t, h in zip(texts, held, strict=True) if h], [x for x, h in zip(labels, held, strict=True) if h])
+        logits, losses = self.logits(buckets, first), {}
         for temperature in np.geomspace(0.25, 4, 17):
             self.temperature = temperature
-            losses[temperature] = -np.log((self.probabilities(logits) * truth[~learn]).sum(axis=1) + 1e-12).mean()
-        self.temperature = min(losses, key=losses.get, default=1.0)
+            losses[temperature] = -np.log((self.probabilities(logits) * truth).sum(axis=1) + 1e-12).mean()
+        self.temperature = min(losses, key=losses.get)
 
+    def _examples(self, texts: list[str], labels: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        buckets, first, _ = self.features(*utf8(pa.array([t.replace("\n", " ") for t in texts], pa.string())))
+        return buckets, first, np.eye(len(self.names))[[self.names.index(x) for x in labels]]
 
-def examples(seed: int = 0, copies: int = 30) -> tuple[list[str], list[str]]:
-    """Notices with words left out or put around them, by family; and their words in random order, which are none."""
-    random, texts, labels = np.random.default_rng(seed), [], []
+
+def examples(seed: int = 0, copies: int = 3) -> tuple[list[str], list[str], list[bool]]:
+    """Texts, their families, and whether they are held back for calibration.
+
+    Notices come with words left out or put around them, and once more as words in random
+    order, which are no notice.  The licences that only calibrate are never learnt from.
+    """
+    random, texts, labels, held = np.random.default_rng(seed), [], [], []
     around = "copyright the authors all rights reserved see file for details code text data".split()
-    for _ in range(copies):
-        for family, notices in NOTICES.items():
-            for notice in notices:
-                words = notice.split()
-                kept = [w for w in words if len(words) < 8 or random.random() > 0.08]
-                lead = random.choice(around, random.integers(0, 3)).tolist()
-                texts += [" ".join(lead + kept), " ".join(random.choice(words, max(2, len(words) // 2)))]
-                labels += [family, NONE]
-    return texts, labels
+    others = [(UNKNOWN, form.format(name), k == 1) for k, names in enumerate(OTHERS) for name in names for form in FORMS]
+    known = [(family, notice, False) for family, notices in NOTICES.items() for notice in notices]
+    for copy in range(copies + 1):
+        for family, notice, calibrates in [*known, *others]:
+            words = notice.split()
+            kept = [w for w in words if len(words) < 8 or random.random() > 0.08]
+            lead = random.choice(around, random.integers(0, 3)).tolist()
+            texts += [" ".join(lead + kept), " ".join(random.choice(words, max(2, len(words) // 2)))]
+            labels += [family, NONE]
+            held += [calibrates or copy == copies] * 2
+    return texts, labels, held
 
 
 def train(docs: DataFrame) -> Classifier:
@@ -144,28 +124,39 @@ def train(docs: DataFrame) -> Classifier:
     lowest = hashed.groupBy(F.pmod("hash", F.lit(SAMPLE_ROWS))).agg(F.min("hash").alias("hash")).collect()
     prose = hashed.filter(F.col("hash").isin([r.hash for r in lowest])).dropDuplicates(["hash"]).orderBy("hash").collect()
     templates = Templates()
-    prose = [r.line for r in prose if not any(templates.similarity(r.line, family) >= LEAST_SIMILARITY for family in NOTICES)]
-    texts, labels = examples()
-    model = Classifier([NONE, *NOTICES])
-    model.fit(texts + prose, labels + [NONE] * len(prose))
+    prose = [r.line for r in prose if max(templates.similarities(r.line).values(), default=0) < LEAST_SIMILARITY]
+    texts, labels, held = examples()
+    model = Classifier([NONE, *NOTICES, UNKNOWN])
+    model.fit(texts + prose, labels + [NONE] * len(prose), held + [i % 4 == 3 for i in range(len(prose))])
     return model
 
 
 class Templates:
-    """The shingles of every notice."""
+    """The shingles of every notice; one of fewer words is a single shingle."""
 
     def __init__(self):
-        self.shingles = {family: [self._shingles(n) for n in notices] for family, notices in NOTICES.items()}
+        self.sizes, self.holders, self.lengths = [], {}, {SHINGLE}
+        for family, notices in NOTICES.items():
+            for notice in notices:
+                words = len(word_hashes(*utf8(pa.array([notice])))[0])
+                own = self._shingles(notice, min(words, SHINGLE))
+                self.lengths.add(min(words, SHINGLE))
+                for shingle in own:
+                    self.holders.setdefault(shingle, []).append(len(self.sizes))
+                self.sizes.append((family, len(own)))
 
     @staticmethod
-    def _shingles(text: str) -> set[int]:
+    def _shingles(text: str, size: int) -> set[int]:
         words, first, _ = word_hashes(*utf8(pa.array([text.replace("\n", " ")], pa.string())))
-        return set(shingle_hashes(words, first, SHINGLE)[0].tolist())
+        return set(shingle_hashes(words, first, size)[0].tolist())
 
-    def similarity(self, text: str, family: str) -> float:
-        """The greatest share of a notice's shingles that the text has, or of the text's that a notice has."""
-        own = self._shingles(text)
-        return max((len(own & s) / min(len(own), len(s)) for s in self.shingles[family] if own and s), default=0.0)
+    def similarities(self, text: str) -> dict[str, float]:
+        """For each family, the greatest share of a notice's shingles that the text has, or of the text's that a notice has."""
+        own, best = {size: self._shingles(text, size) for size in self.lengths}, {}
+        for notice, n in Counter(k for found in own.values() for shingle in found for k in self.holders.get(shingle, ())).items():
+            family, size = self.sizes[notice]
+            best[family] = max(best.get(family, 0.0), n / min(len(own[SHINGLE]) or 1, size))
+        return best
 
 
 def line_hashes(data: np.ndarray, lines: np.ndarray) -> np.ndarray:
@@ -182,18 +173,19 @@ def line_hashes(data: np.ndarray, lines: np.ndarray) -> np.ndarray:
 def short_notices() -> dict[int, str]:
     """The family of every short notice by the hash of its words."""
     named = [(notice, family) for family, notices in SHORT_NOTICES.items() for notice in notices]
-    return dict(zip(line_hashes(*utf8(pa.array([n for n, _ in named]))).tolist(), [f for _, f in named], strict=True))
+    hashes = line_hashes(*utf8(pa.array([n for n, _ in named]))).tolist()
+    return {h: family for h, (_, family) in zip(hashes, named, strict=True) if h}
 
 
 def licence_notices(docs: DataFrame, model: Classifier, least: float = LEAST_PROBABILITY) -> DataFrame:
     """(doc_id, paragraph, family, probability, similarity) for every paragraph that is a licence notice.
 
-    Paragraphs are lines, counted from 0.  ``probability`` is the classifier's for its best
-    family.  A family is named if one of its notices shares ``LEAST_SIMILARITY`` of five-word
-    shingles with the paragraph, and is ``unknown`` otherwise.  A paragraph that is a short notice
-    word for word has that notice's family, the classifier's probability for it and similarity 1;
-    others of fewer than five words are ``unknown`` if the classifier takes them for notices.  Null and empty texts have no
-    notices; rows that share a ``doc_id`` are looked at one by one.
+    Paragraphs are lines, counted from 0.  ``probability`` is the classifier's that the line is
+    a licence notice, of whatever family.  From ``least`` on, its likeliest family is named if
+    one of that family's notices shares ``LEAST_SIMILARITY`` of five-word shingles with the
+    line.  Other lines are ``unknown`` from ``LEAST_UNKNOWN`` on.  A line that is a short
+    notice word for word has that notice's family and similarity 1.  Null and empty texts have
+    no notices; rows that share a ``doc_id`` are looked at one by one.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -208,18 +200,20 @@ def licence_notices(docs: DataFrame, model: Classifier, least: float = LEAST_PRO
             lines, text = paragraphs(data, offsets)
             buckets, first, words = model.features(data, lines)
             chances = model.probabilities(model.logits(buckets, first))
-            best = chances.argmax(axis=1)
+            notice, best = 1 - chances[:, 0], 1 + chances[:, 1:].argmax(axis=1)
             whole = line_hashes(data, lines)
-            hits = np.flatnonzero((best > 0) & (chances.max(axis=1) >= least) & (words > 0) | np.isin(whole, known))
+            hits = np.flatnonzero((notice >= least) & (words > 0) | np.isin(whole, known))
             rows = []
             for k in hits.tolist():
                 place = k - int(np.searchsorted(text, text[k]))
-                if family := short.get(int(whole[k])):
-                    rows.append((int(text[k]), place, family, float(chances[k, model.names.index(family)]), 1.0))
-                    continue
-                line, family = data[lines[k]:lines[k + 1]].tobytes().decode(), model.names[best[k]]
-                similarity = templates.similarity(line, family)
-                rows.append((int(text[k]), place, family if similarity >= LEAST_SIMILARITY else UNKNOWN, float(chances[k, best[k]]), similarity))
+                family, similarity = short.get(int(whole[k])), 1.0
+                if not family:
+                    line, family = data[lines[k]:lines[k + 1]].tobytes().decode(), model.names[best[k]]
+                    similarity = templates.similarities(line).get(family, 0.0)
+                    if similarity < LEAST_SIMILARITY:
+                        family = UNKNOWN
+                if family != UNKNOWN or notice[k] >= LEAST_UNKNOWN:
+                    rows.append((int(text[k]), place, family, float(notice[k]), similarity))
             if rows:
                 row, *columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(columns[0], pa.int32()),

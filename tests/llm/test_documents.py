@@ -18,7 +18,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from ridelake.llm import benchmarks, context_trees, language, licences, lines, packing, repeats, simhash
+from ridelake.llm import benchmarks, context_trees, language, licence_texts, licences, lines, packing, repeats, simhash
 
 random.seed(7)
 WORDS = ["river", "stone", "Über", "amber", "field", "north", "cloud", "paper", "seven", "light", "glass", "train", "winter", "ocean"]
@@ -276,6 +276,25 @@ def test_short_licence_lines_are_found(spark, docs):
     assert {(r.paragraph, r.family) for r in found} == {(0, "MIT"), (2, "MIT"), (3, "Apache")}
 
 
+def test_licences_in_unseen_sentences(spark, docs):
+    """Sentences, plain prose and left-out licences that the classifier has not learnt from."""
+    forms = ["The source code is licensed under {}.", "Copyright 2019 Jane Roe. Licensed under {}.", "All files here are released under {}, see LICENSE."]
+    named = [(family, form.format(name)) for family, (names, _, _) in licence_texts.FAMILIES.items() for name in names for form in forms]
+    named += [(family, text) for family, (_, _, texts) in licence_texts.FAMILIES.items() for text in texts]
+    others = ["Licensed under the Zope Public License 2.1.", "Released under the wxWindows Library Licence.", "This work is licensed under the Xnet License.",
+              "This software is distributed under the terms of the Beerware License."]
+    plain = ["He lost his license after the accident last winter.", "The public library opened its new branch under the bridge.", "See the file for details.",
+             "The terms of the treaty were published by the foundation.", "Version 2.0 of the report was released in June.", "The software is free for students."]
+    want = [*named, *[("unknown", x) for x in others], *[(None, x) for x in plain]]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(want)], "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licences.licence_notices(rows, licences.train(docs)).collect()}
+    right = sum(found.get(k) == family for k, (family, _) in enumerate(want) if family)
+    wrong = sum(family != want[k][0] for k, family in found.items())
+    assert len(licence_texts.FAMILIES) >= 30
+    assert right >= 0.95 * (len(want) - len(plain)) and wrong <= 0.03 * len(found), (right, wrong, len(want))
+    assert not any(k in found for k, (family, _) in enumerate(want) if family is None)
+
+
 def operators(docs, items):
     return {"lines": lines.drop_repeated_lines(docs), "repeats": repeats.drop_repeated_strings(docs), "simhash": simhash.near_duplicates(docs),
             "benchmarks": benchmarks.contained_items(docs, items), "packing": packing.pack(docs, packing.tokenizer_file()),

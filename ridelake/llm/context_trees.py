@@ -257,11 +257,12 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Add n_tokens, n_known, train_tokens, base_score and score to (doc_id, text, ...), learning from ``training``.
+    """Add n_tokens, n_known, train_tokens, base_score, score and bits_per_byte to (doc_id, text, ...), learning from ``training``.
 
     A text is read as its words (split at ASCII white space, A-Z as a-z) and one end; null is
     empty.  ``score`` is the log10 probability of that sequence under context-tree weighting
-    of its bytes.  ``base_score`` is that of a word-frequency model with one added to each
+    of its bytes, and ``bits_per_byte`` the code length that follows from it, with one byte
+    between words and one for the end.  ``base_score`` is that of a word-frequency model with one added to each
     count; ``n_known`` tokens occur in training, which has ``train_tokens`` tokens.  Without
     training texts all bits are even and no token is known.  All rows stay, repeated ones too.
     """
@@ -298,28 +299,30 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(np.diff(np.append(first, len(tokens)))), pa.array(np.add.reduceat(hit.astype(np.int64), first)),
                  pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(model[back], begins)),
+                 pa.array(np.diff(np.append(begins, len(sequences)))),
                  pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(tokens[~hit])),
                  pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(distinct[back[unusual]]))],
-                ["row", "n_tokens", "n_known", "base", "score", "rare", "unusual"])
+                ["row", "n_tokens", "n_known", "base", "score", "n_bytes", "rare", "unusual"])
 
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     kept = [c for c in docs.columns if c not in ("text", *added)]
-    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("_row"), *[F.col(f"`{c}`") for c in kept]).alias("row"),
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("number"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("own")).alias("row"),
                        F.col("text").cast("string").alias("text"))
     types = rows.schema["row"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(score, f"row {types}, n_tokens long, n_known long, base double, score double, rare array<long>, unusual array<long>"), "scores")
-    row = F.col("row._row").alias("_row")
+    scored = stored(rows.mapInArrow(score, f"row {types}, n_tokens long, n_known long, base double, score double, n_bytes long, rare array<long>, unusual array<long>"), "scores")
+    row = F.col("row.number").alias("_row")
     asked = scored.select(row, F.explode("unusual").alias("key"))
     looked_up = stored(sequence_scores(sequences, top, 0, asked.select("key").distinct()), "sequences")
     rare = (scored.select(row, F.explode("rare").alias("key")).join(known, "key")
             .select("_row", F.log10(F.col("n") + 1).alias("_base"), F.lit(1).alias("_known"), F.lit(0.0).alias("_score"))
             .union(asked.join(looked_up, "key").select("_row", F.lit(0.0), F.lit(0), "score"))
             .groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_base", "_known", "_score")]))
-    found = scored.join(rare, F.col("row._row") == F.col("_row"), "left")
+    found = scored.join(rare, F.col("row.number") == F.col("_row"), "left")
     base = F.col("base") + F.coalesce("_base", F.lit(0.0)) - F.col("n_tokens") * math.log10(n_all + n_distinct + 1)
-    return found.select(*[F.col("row").getField(c).alias(c) for c in kept], "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+    total = F.col("score") + F.coalesce("_score", F.lit(0.0))
+    return found.select(*[F.col("row.own").getField(c).alias(c) for c in kept], "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
                         F.lit(n_all).cast("long").alias("train_tokens"), base.alias("base_score"),
-                        (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"))
+                        total.alias("score"), (-total / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,5 +137,5 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ids = keys.select("doc_id", "_id").distinct()
     first = F.min_by("doc_id", F.struct(F.col("_id").isNull(), "_id", "doc_id"))
     kept = near_duplicates(keys).distinct().join(ids, "doc_id").groupBy("component_id").agg(first.alias("_kept"))
-    rows = docs.withColumn("_key", key).dropDuplicates(["_key"])
-    return rows.join(kept.select("_kept").hint("shuffle_hash"), F.col("_key") == F.col("_kept"), "left_semi").drop("_key")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
+    return rows.join(kept.select("_kept").hint("shuffle_hash"), F.col("key") == F.col("_kept"), "left_semi").select("row.*")

@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridelake.llm import benchmarks, context_trees, language, licence_texts, licences, lines, packing, repeats, simhash
@@ -295,6 +296,16 @@ def test_licences_in_unseen_sentences(spark, docs):
     assert not any(k in found for k, (family, _) in enumerate(want) if family is None)
 
 
+def test_columns_named_like_helpers_survive(spark, docs):
+    more = docs.select("doc_id", "text", *[F.col("n_dropped").alias(c) for c in ("_row", "number", "own", "_key", "key", "_kept")])
+    items = spark.createDataFrame([(1, SHARED)], "item_id long, text string")
+    for kept in (simhash.one_of_each_group(spark, more), benchmarks.without_benchmark_items(spark, more, items), lines.without_repeated_lines(spark, more)):
+        assert kept.columns == more.columns
+        assert kept.filter("_key <=> key and _row * 3 <=> doc_id").count() == kept.count() > 0
+    scored = context_trees.score_texts(more, more)
+    assert scored.filter("_row * 3 = doc_id and own = number and bits_per_byte between 0 and 16").count() == len(ROWS)
+
+
 def operators(docs, items):
     return {"lines": lines.drop_repeated_lines(docs), "repeats": repeats.drop_repeated_strings(docs), "simhash": simhash.near_duplicates(docs),
             "benchmarks": benchmarks.contained_items(docs, items), "packing": packing.pack(docs, packing.tokenizer_file()),

@@ -43,12 +43,12 @@ class Classifier:
 
     @staticmethod
     def features(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Buckets of all n-grams by line, where each line's begin, and the number of words in each line."""
+        """Buckets of the different n-grams of each line, where each line's begin, and the number of words in each line."""
         words, first, _ = word_hashes(data, lines)
         found = [shingle_hashes(words, first, n) for n in ORDERS]
         buckets, rows = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-        order = np.argsort(rows, kind="stable")
-        return (buckets[order] % np.uint64(BUCKETS)).astype(np.int64), np.searchsorted(rows[order], np.arange(len(lines))), np.diff(first)
+        found = np.unique(rows * BUCKETS + (buckets % np.uint64(BUCKETS)).astype(np.int64))
+        return found % BUCKETS, np.searchsorted(found, np.arange(len(lines)) * BUCKETS), np.diff(first)
 
     def logits(self, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
         sums = np.zeros((len(first) - 1, len(self.names)), np.float32)
@@ -183,7 +183,7 @@ def licence_notices(docs: DataFrame, model: Classifier, least: float = LEAST_PRO
     Paragraphs are lines, counted from 0.  ``probability`` is the classifier's that the line is
     a licence notice, of whatever family.  From ``least`` on, its likeliest family is named if
     one of that family's notices shares ``LEAST_SIMILARITY`` of five-word shingles with the
-    line.  Other lines are ``unknown`` from ``LEAST_UNKNOWN`` on.  A line that is a short
+    line.  Other lines are ``unknown`` from ``LEAST_UNKNOWN`` on, if they have five different words.  A line that is a short
     notice word for word has that notice's family and similarity 1.  Null and empty texts have
     no notices; rows that share a ``doc_id`` are looked at one by one.
     """
@@ -207,12 +207,14 @@ def licence_notices(docs: DataFrame, model: Classifier, least: float = LEAST_PRO
             for k in hits.tolist():
                 place = k - int(np.searchsorted(text, text[k]))
                 family, similarity = short.get(int(whole[k])), 1.0
+                named = True
                 if not family:
                     line, family = data[lines[k]:lines[k + 1]].tobytes().decode(), model.names[best[k]]
                     similarity = templates.similarities(line).get(family, 0.0)
                     if similarity < LEAST_SIMILARITY:
                         family = UNKNOWN
-                if family != UNKNOWN or notice[k] >= LEAST_UNKNOWN:
+                        named = notice[k] >= LEAST_UNKNOWN and len(set(line.lower().split())) >= SHINGLE
+                if named:
                     rows.append((int(text[k]), place, family, float(notice[k]), similarity))
             if rows:
                 row, *columns = zip(*rows, strict=True)

@@ -285,7 +285,7 @@ def test_licences_in_unseen_sentences(spark, docs):
     others = ["Licensed under the Zope Public License 2.1.", "Released under the wxWindows Library Licence.", "This work is licensed under the Xnet License.",
               "This software is distributed under the terms of the Beerware License."]
     plain = ["He lost his license after the accident last winter.", "The public library opened its new branch under the bridge.", "See the file for details.",
-             "The terms of the treaty were published by the foundation.", "Version 2.0 of the report was released in June.", "The software is free for students."]
+             "The terms of the treaty were published by the foundation.", "Version 2.0 of the report was released in June.", "The software is free for students.", "mit " * 3000, "licence"]
     want = [*named, *[("unknown", x) for x in others], *[(None, x) for x in plain]]
     rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(want)], "doc_id long, text string")
     found = {r.doc_id: r.family for r in licences.licence_notices(rows, licences.train(docs)).collect()}

@@ -30,7 +30,8 @@ def split_buckets(rows: DataFrame, rows_per_block: int = BLOCK_ROWS) -> DataFram
     ``side``: the row's block, and ``across``: whether the cell is for rows of different blocks.
     """
     sizes = rows.groupBy("bucket").count().filter("count > 1")
-    sized = rows.join(sizes.select(F.col("bucket").alias("_bucket"), F.ceil(F.col("count") / rows_per_block).alias("_blocks")),
+    # Rows come many to a member, which Spark's size estimate leaves out: without the hint it would broadcast them.
+    sized = rows.join(sizes.select(F.col("bucket").alias("_bucket"), F.ceil(F.col("count") / rows_per_block).alias("_blocks")).hint("merge"),
                       F.col("bucket") == F.col("_bucket"))
     side = F.pmod(F.xxhash64("member", F.lit(7)), F.col("_blocks"))
     sized = sized.withColumn("side", side)

@@ -6,6 +6,7 @@ import glob
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ridelake.llm import components
 from ridelake.session import shared_root
@@ -43,3 +44,10 @@ def test_components_match_a_plain_search_and_leave_one_folder(spark):
 
 def test_no_links(spark):
     assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_rows_of_buckets_are_not_broadcast(spark):
+    """Spark estimates exploded rows at the size of their table, which would pass for small."""
+    rows = spark.range(100).select(F.explode(F.sequence(F.lit(0), F.lit(30))).alias("bucket"), F.col("id").alias("member"))
+    plan = components.split_buckets(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -79,6 +79,15 @@ def test_repeated_records_are_combined_before_shuffles(spark, sf):
     assert "partial_min" in plan_of(first_load_wins(tagged, "unique_row_id", "filename"))
 
 
+def test_files_are_audited_without_tables_of_whole_rows_before_the_shuffle(spark, tiny):
+    from ridelake.plans import audits
+
+    plan = plan_of(audits.audit_files(read_table(spark, tiny, "yellow_trips"), read_table(spark, tiny, "zones"), "yellow"))
+    by_row = plan[plan.rfind("Exchange hashpartitioning(tpep_pickup_datetime"):]
+    assert "REPARTITION_BY_COL" in by_row.split("\n")[0] and "Aggregate" not in by_row.split("FileScan")[0]
+    assert plan.count("Exchange hashpartitioning(tpep_") == 1 and "Exchange hashpartitioning(VendorID" not in plan
+
+
 def test_lake_copies_are_range_partitioned(spark):
     from ridelake.operators.tables import laid_out
 

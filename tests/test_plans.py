@@ -88,6 +88,15 @@ def test_files_are_audited_without_tables_of_whole_rows_before_the_shuffle(spark
     assert plan.count("Exchange hashpartitioning(tpep_") == 1 and "Exchange hashpartitioning(VendorID" not in plan
 
 
+def test_backfills_sort_rows_in_tasks_of_bounded_size(spark, tiny):
+    from ridelake.plans import loads
+
+    rows = read_table(spark, tiny, "green_trips")
+    dealt = loads.dealt_by_file(rows)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(dealt)
+    assert dealt.columns == rows.columns and dealt.exceptAll(rows).isEmpty() and dealt.count() == rows.count()
+
+
 def test_lake_copies_are_range_partitioned(spark):
     from ridelake.operators.tables import laid_out
 

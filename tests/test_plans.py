@@ -88,6 +88,16 @@ def test_files_are_audited_without_tables_of_whole_rows_before_the_shuffle(spark
     assert plan.count("Exchange hashpartitioning(tpep_") == 1 and "Exchange hashpartitioning(VendorID" not in plan
 
 
+def test_loads_move_no_row_for_a_few_resent_ones(spark, tmp_dir):
+    from ridelake.operators.tables import first_load_wins, resent_keys
+
+    rows = spark.createDataFrame([("a", "1"), ("a", "1"), ("a", "2"), ("b", "2"), (None, "1")], "id string, f string")
+    resent_keys(rows, "id", "f").write.parquet(f"{tmp_dir}/resent")
+    kept = first_load_wins(rows, "id", "f", spark.read.parquet(f"{tmp_dir}/resent"))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted(map(tuple, kept.collect())) == [("a", "1"), ("a", "1"), ("b", "2")]
+
+
 def test_backfills_sort_rows_in_tasks_of_bounded_size(spark, tiny):
     from ridelake.plans import loads
 

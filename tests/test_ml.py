@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ridelake.ml import retrieval, tips
@@ -193,3 +195,14 @@ def test_features_left_half_written_are_built_again(spark, tiny):
     path = tips.feature_table_path(spark, tiny)
     spark.createDataFrame([(1,)], "made_up int").write.mode("overwrite").parquet(path)
     assert set(tips.FEATURE_COLUMNS) <= set(tips.training_rows(spark, tiny).columns)
+
+
+def test_scores_of_a_block_are_never_held_at_once():
+    random = np.random.default_rng(1)
+    questions = pd.DataFrame({"question_id": range(1000), "embedding": list(random.normal(size=(1000, 8)))})
+    vectors = pd.DataFrame({"passage_ids": [np.array([i]) for i in range(4000)], "embedding": list(random.normal(size=(4000, 8)))})
+    tracemalloc.start()
+    found = retrieval.nearest(questions, vectors, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3000 and peak < 1000 * 4000 * 8

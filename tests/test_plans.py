@@ -3,6 +3,8 @@ projections are pruned and the warehouse chain stays inside the JVM."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ridelake.plans import fhv, lake_layout, models, revenue
 from ridelake.sources.tables import read_table
 
@@ -98,6 +100,16 @@ def test_loads_move_no_row_for_a_few_resent_ones(spark, tmp_dir):
     assert sorted(map(tuple, kept.collect())) == [("a", "1"), ("a", "1"), ("b", "2")]
 
 
+def test_loads_shuffle_rows_once_to_drop_resent_ones_and_to_write(spark):
+    from ridelake.operators.tables import first_load_laid_out
+
+    rows = spark.createDataFrame([("a", "2"), ("a", "1"), ("a", "1"), ("b", "2"), (None, "1"), ("c", None)], "id string, f string")
+    kept = first_load_laid_out(rows, "id", "f", F.substring("id", 1, 1))
+    plan = plan_of(kept)
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(_near" in plan and "Join" not in plan
+    assert sorted(map(tuple, kept.collect())) == [("a", "1"), ("a", "1"), ("b", "2")]
+
+
 def test_backfills_sort_rows_in_tasks_of_bounded_size(spark, tiny):
     from ridelake.plans import loads
 

@@ -80,6 +80,16 @@ def test_load_month_is_idempotent_and_matches_bulk(spark, tiny, tmp_dir):
     assert sorted(map(tuple, bulk.collect()), key=str) == sorted(map(tuple, seq.collect()), key=str)
 
 
+def test_rows_of_equal_id_are_resent_rows_though_one_lacks_its_pickup(spark, tmp_dir):
+    at = dt.datetime(2020, 1, 1, 10, 0)
+    times = spark.createDataFrame([("a.csv", at, None), ("a.csv", at, None), ("b.csv", None, at), ("b.csv", None, None), ("c.csv", None, None)],
+                                  "source_file string, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp")
+    raw = times.withColumns({f.name: F.lit(None).cast(f.dataType) for f in YELLOW_RAW.fields if f.name not in times.columns})
+    for _ in range(2):
+        loaded = loads.load_all_months(raw, "yellow", f"{tmp_dir}/loaded")
+        assert sorted(r.filename for r in loaded.collect()) == ["a.csv", "a.csv", "b.csv"]
+
+
 def test_backfill_loads_missing_months_once(spark, tiny, tmp_dir):
     yellow = read_table(spark, tiny, "yellow_trips")
     yellow.filter(F.col("source_file") == "yellow_tripdata_2019-01.csv").limit(3) \

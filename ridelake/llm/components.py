@@ -50,6 +50,7 @@ def components(links: DataFrame) -> DataFrame:
     other links down to that neighbour.  Paths shorten by a factor in each round, so a chain
     of 10,000 nodes takes about ten.  Once each node has one parent, roots are found by
     doubling.  Every round is written to the shared folder and replaces the one before.
+    Links are joined by merging, so they never pass through the driver.
     Nodes without a link to another node are not returned.
     """
     spark = links.sparkSession
@@ -69,15 +70,15 @@ def components(links: DataFrame) -> DataFrame:
         if lowest.filter("n > 1").isEmpty():
             break
         below = lowest.select(F.col("a").alias("_b"), F.col("parent").alias("_below"))
-        moved = down.join(below, F.col("b") == F.col("_b"), "left").select("a", F.coalesce("_below", "b").alias("b"))
+        moved = down.join(below.hint("merge"), F.col("b") == F.col("_b"), "left").select("a", F.coalesce("_below", "b").alias("b"))
         least = moved.groupBy("a").agg(F.min("b").alias("parent"))
-        handed = moved.join(least, "a").filter("b > parent").select(F.col("b").alias("a"), F.col("parent").alias("b"))
+        handed = moved.join(least.hint("merge"), "a").filter("b > parent").select(F.col("b").alias("a"), F.col("parent").alias("b"))
         down = handed.union(least).distinct()
 
     tree, last = lowest.select("a", "parent"), [f"{folder}/links-{turn}", f"{folder}/parents-{turn}"]
     for turn in count():
         up = tree.select(F.col("a").alias("_a"), F.col("parent").alias("_up"))
-        jumped = saved(tree.join(up, F.col("parent") == F.col("_a"), "left")
+        jumped = saved(tree.join(up.hint("merge"), F.col("parent") == F.col("_a"), "left")
                        .select("a", F.coalesce("_up", "parent").alias("parent"), F.col("_up").isNotNull().alias("moved")), f"tree-{turn}")
         for path in last:
             remove_folder(spark, path)

@@ -115,9 +115,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("member")), "fingerprints")
     found = components(near_links(nodes.filter("member is not null"), radius)).withColumnRenamed("node", "member")
-    named = stored(nodes.join(found, "member", "left")
+    # These tables grow with the documents; joined by merging, none of them passes through the driver.
+    named = stored(nodes.join(found.hint("merge"), "member", "left")
                    .select("bits", F.coalesce("component", "member").alias("component_id")), "fingerprints")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(named.hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +137,6 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     keys = docs.select(key.alias("doc_id"), F.col("doc_id").cast("long").alias("_id"), "text")
     ids = keys.select("doc_id", "_id").distinct()
     first = F.min_by("doc_id", F.struct(F.col("_id").isNull(), "_id", "doc_id"))
-    kept = near_duplicates(keys).distinct().join(ids, "doc_id").groupBy("component_id").agg(first.alias("_kept"))
+    kept = near_duplicates(keys).distinct().join(ids.hint("merge"), "doc_id").groupBy("component_id").agg(first.alias("_kept"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
     return rows.join(kept.select("_kept").hint("shuffle_hash"), F.col("key") == F.col("_kept"), "left_semi").select("row.*")

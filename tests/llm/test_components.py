@@ -8,7 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from ridelake.llm import components
+from ridelake.llm import components, simhash
 from ridelake.session import shared_root
 
 
@@ -51,3 +51,11 @@ def test_rows_of_buckets_are_not_broadcast(spark):
     rows = spark.range(100).select(F.explode(F.sequence(F.lit(0), F.lit(30))).alias("bucket"), F.col("id").alias("member"))
     plan = components.split_buckets(rows)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_groups_of_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text number {i // 2} of a few") for i in range(20)], "doc_id long, text string")
+    for found, n in ((simhash.near_duplicates(docs), 20), (simhash.one_of_each_group(spark, docs), 10)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert found.count() == n
